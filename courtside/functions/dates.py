@@ -21,7 +21,7 @@ def shift_days(ts: Column, days: int) -> Column:
 
 def parse_cut_text(text: Column) -> Column:
     """A ``dd-MM-yyyy`` text as midnight UTC, or null if it is not a real day."""
-    day = F.when(text.rlike(CUT_TEXT_PATTERN), F.try_to_date(text, F.lit("dd-MM-yyyy")))
+    day = F.when(text.rlike(CUT_TEXT_PATTERN), F.try_to_date(text, "dd-MM-yyyy"))
     return F.make_timestamp(F.year(day), F.month(day), F.dayofmonth(day),
                             F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
 
@@ -32,7 +32,7 @@ def cut_date_bounds(cuts: DataFrame, lookback_days: int = 365, horizon_days: int
     cut = parse_cut_text(F.col("cut_text"))
     with_cut = cuts.select("cut_id", cut.alias("cut"),
                            F.when(F.col("cut_text").rlike(CUT_TEXT_PATTERN),
-                                  F.try_to_date(F.col("cut_text"), F.lit("dd-MM-yyyy")))
+                                  F.try_to_date(F.col("cut_text"), "dd-MM-yyyy"))
                            .alias("_day"))
     week_back = F.make_timestamp(
         F.year(F.date_sub("_day", week_days)), F.month(F.date_sub("_day", week_days)),

@@ -22,7 +22,9 @@ from courtside.functions.columns import has_text, zero_fill
 from courtside.operators.features import FORM, window_games
 from courtside.operators.games import distinct_games, rosters
 
-ZEROS = F.array_repeat(F.lit(0.0), len(FORM))
+def zeros() -> Column:
+    """A form vector of zeros, for teams with no form in the window."""
+    return F.array_repeat(F.lit(0.0), len(FORM))
 
 
 def decided_window_games(window_rows: DataFrame) -> DataFrame:
@@ -53,8 +55,8 @@ def attach_team_features(window_rows: DataFrame, form: DataFrame) -> DataFrame:
     w = vecs.select(F.col("team_name").alias("winner"), F.col("vec").alias("_w"))
     lo = vecs.select(F.col("team_name").alias("loser"), F.col("vec").alias("_l"))
     return (games.join(w, "winner", "left").join(lo, "loser", "left")
-            .select("game_id", F.coalesce("_w", ZEROS).alias("winner_features"),
-                    F.coalesce("_l", ZEROS).alias("loser_features")))
+            .select("game_id", F.coalesce("_w", zeros()).alias("winner_features"),
+                    F.coalesce("_l", zeros()).alias("loser_features")))
 
 
 def _mirror(attached: DataFrame, positive: Column, negative: Column) -> DataFrame:
