@@ -106,33 +106,68 @@ def opponent_rosters(sides: DataFrame) -> DataFrame:
 
 
 def matchup_tokens(rows: DataFrame) -> DataFrame:
-    """Sorted distinct identity tokens per labelled side; each token counts 1."""
-    sides = labelled_sides(rows)
-    pairs = opponent_rosters(sides.select("game_id", "team_name", "players"))
-    facts = distinct_games(rows, ("division_name", "division_gender"))
-    home = rows.groupBy("game_id", "team_name").agg(
-        F.max(F.col("is_home")).alias("_home"))
-    opp = pairs.groupBy("game_id", "team_name").agg(
-        F.collect_list("opponent").alias("_opps"),
-        F.flatten(F.collect_list(F.coalesce("opponent_players", F.array().cast("array<string>"))))
-        .alias("_opp_players"))
-    joined = (sides.join(opp, ["game_id", "team_name"], "left")
-              .join(facts, "game_id", "left")
-              .join(home, ["game_id", "team_name"], "left"))
+    """Sorted distinct identity tokens per side of a decided game; each counts 1.
+
+    A game has a handful of rows, so all of them are gathered into one array
+    per game (one shuffle, combined partially) and each side's tokens are
+    built there with array functions, instead of joining five aggregates.
+    """
+    per_game = (rows.where(F.col("game_id").isNotNull()).groupBy("game_id").agg(
+        F.collect_list(F.struct("team_name", "player_id", "is_home")).alias("_r"),
+        F.max("winner").alias("winner"), F.max("division_name").alias("division_name"),
+        F.max("division_gender").alias("division_gender"))
+        .where(has_text("winner")))
+    teams = F.array_distinct(F.transform("_r", lambda x: x["team_name"]))
+    sides = per_game.select("*", F.explode(teams).alias("team_name"))
+
+    def players(team: Column) -> Column:
+        mine = F.filter("_r", lambda x: x["team_name"] == team)
+        return F.array_sort(F.array_distinct(F.filter(F.transform(mine, lambda x: x["player_id"]),
+                                                      lambda p: p.isNotNull())))
+
+    me = F.col("team_name")
+    opponents = F.filter(teams, lambda o: o != me)
+    opp_players = F.flatten(F.transform(opponents, players))
+    home = F.coalesce(F.exists("_r", lambda x: (x["team_name"] == me) & (x["is_home"] == 1)),
+                      F.lit(False))
     tokens = F.concat(
-        F.array(F.concat(F.lit("team_"), F.col("team_name"))),
-        F.transform("players", lambda p: F.concat(F.lit("team_player_"), p)),
-        F.transform(F.coalesce("_opps", F.array().cast("array<string>")),
-                    lambda o: F.concat(F.lit("opponent_"), o)),
-        F.transform(F.coalesce("_opp_players", F.array().cast("array<string>")),
-                    lambda p: F.concat(F.lit("opponent_player_"), p)),
+        F.array(F.concat(F.lit("team_"), me)),
+        F.transform(players(me), lambda p: F.concat(F.lit("team_player_"), p)),
+        F.transform(opponents, lambda o: F.concat(F.lit("opponent_"), o)),
+        F.transform(opp_players, lambda p: F.concat(F.lit("opponent_player_"), p)),
         F.array(F.concat(F.lit("division_"), F.coalesce("division_name", F.lit("None"))),
                 F.concat(F.lit("gender_"), F.col("division_gender"))),
-        F.when(F.col("_home") == 1, F.array(F.lit("was_home")))
-        .otherwise(F.array().cast("array<string>")))
+        F.when(home, F.array(F.lit("was_home"))).otherwise(F.array().cast("array<string>")))
     clean = F.filter(tokens, lambda t: t.isNotNull())
-    return joined.select("game_id", "team_name", "label",
-                         F.array_sort(F.array_distinct(clean)).alias("tokens"))
+    return sides.select("game_id", "team_name",
+                        F.when(me == F.col("winner"), 1.0).otherwise(0.0).alias("label"),
+                        F.array_sort(F.array_distinct(clean)).alias("tokens"))
+
+
+def used_slots(df: DataFrame, col: str = "features") -> list[int]:
+    """Slots of a sparse count column that are non-zero in some row.
+
+    The per-slot counts come from one distributed aggregate; the list is
+    bounded by the vector width, not by the number of rows.
+    """
+    from pyspark.ml.stat import Summarizer
+
+    nnz = df.select(Summarizer.metrics("numNonZeros").summary(F.col(col)).alias("s")) \
+        .first()["s"]["numNonZeros"]
+    return np.flatnonzero(nnz.toArray()).tolist()
+
+
+def compact_slots(df: DataFrame, col: str = "features", output_col: str = "compact") -> DataFrame:
+    """Keep only the slots used anywhere, renumbered densely (a JVM-side slice).
+
+    A slot that is zero in every row gets zero weight in an L2-regularised
+    linear fit without standardisation, so fits on the compact column equal
+    fits on the full one while each iteration moves far smaller vectors.
+    """
+    from pyspark.ml.feature import VectorSlicer
+
+    slots = used_slots(df, col) or [0]
+    return VectorSlicer(inputCol=col, outputCol=output_col, indices=slots).transform(df)
 
 
 def hashed_features(tokens: DataFrame, width: int = 2 ** 20, input_col: str = "tokens",

@@ -28,6 +28,7 @@ def build_session(master: str = "local[*]", app: str = "courtside",
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "4g")
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
