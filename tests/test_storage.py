@@ -109,3 +109,14 @@ def test_team_features_round_trip(spark):
     direct = features.team_form(spark, folder)
     assert stored.columns == direct.columns
     assert stored.exceptAll(direct).isEmpty() and direct.exceptAll(stored).isEmpty()
+
+
+def test_month_slices_cover_the_range_once():
+    from courtside.sources.database import month_slices
+
+    got = month_slices("2021-01-15", "2021-04-01")
+    assert got == [
+        "\"event_start\" >= '2021-01-15 00:00:00' AND \"event_start\" < '2021-02-01 00:00:00'",
+        "\"event_start\" >= '2021-02-01 00:00:00' AND \"event_start\" < '2021-03-01 00:00:00'",
+        "\"event_start\" >= '2021-03-01 00:00:00' AND \"event_start\" < '2021-04-01 00:00:00'"]
+    assert len(month_slices("2021-12-10", "2022-01-05")) == 2
