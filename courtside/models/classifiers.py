@@ -2,9 +2,8 @@
 
 Every fit is a distributed Spark ML job over a DataFrame with a ``features``
 vector column and a double ``label`` column. Regularisation strengths are
-given the way the original models stated them (a penalty ``C`` on the summed
-loss) and turned into Spark's per-row ``regParam = 1 / (C * rows)``, which
-states the same objective.
+given as a penalty ``C`` on the summed loss and turned into Spark's per-row
+``regParam = 1 / (C * rows)``, which states the same objective.
 """
 
 from __future__ import annotations
@@ -57,7 +56,7 @@ def make_classifier(name: str, rows: int = 1, dim: int | None = None, rounds: in
     if name == "gaussian_nb":
         return NaiveBayes(modelType="gaussian")
     if name == "random_forest":
-        # Unlimited depth in the original; Spark's deepest tree is 30 levels.
+        # Trees grow as deep as Spark allows (30 levels).
         return RandomForestClassifier(numTrees=100, maxDepth=30, featureSubsetStrategy="sqrt",
                                       seed=1)
     if name == "boosted_trees":
