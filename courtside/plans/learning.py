@@ -127,6 +127,29 @@ def tune_boosting_rounds(spark: SparkSession, data_dir: str, cut=P.TRAINING_CUT,
                                  "rounds int, validation_loss double")
 
 
+def held_out_scores(spark: SparkSession, data_dir: str, cut=P.TRAINING_CUT,
+                    days: int = P.LOOKBACK_DAYS, k: int = 10,
+                    name: str = "logistic") -> DataFrame:
+    """fold, label, prediction, p1 of every training row, scored by the fold
+    model that did not see it."""
+    data = dense_training_set(spark, data_dir, cut, days, k)
+    return E.held_out_predictions(data, E.fold_models(data, name, k))
+
+
+def accuracy_and_auc(spark: SparkSession, data_dir: str, cut=P.TRAINING_CUT,
+                     days: int = P.LOOKBACK_DAYS, k: int = 10,
+                     name: str = "logistic") -> DataFrame:
+    """accuracy, auc of held-out scores of the dense training set."""
+    return E.accuracy_and_auc(spark, held_out_scores(spark, data_dir, cut, days, k, name))
+
+
+def class_report(spark: SparkSession, data_dir: str, cut=P.TRAINING_CUT,
+                 days: int = P.LOOKBACK_DAYS, k: int = 10,
+                 name: str = "logistic") -> DataFrame:
+    """label, precision, recall, f1, support of held-out scores per class."""
+    return E.class_report(held_out_scores(spark, data_dir, cut, days, k, name))
+
+
 def model_roundtrip(spark: SparkSession, data_dir: str, cut=P.TRAINING_CUT,
                     days: int = P.LOOKBACK_DAYS, name: str = "logistic") -> DataFrame:
     """game_id, label, probability, reloaded_probability of a saved and reloaded fit."""

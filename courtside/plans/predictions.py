@@ -38,6 +38,12 @@ def upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_store(spark, merged, "predictions_upserted", data_dir)
 
 
+def pending_predictions(spark: SparkSession, data_dir: str, now=P.SCORING_CUT,
+                        mode: str = "all", days: int = 7) -> DataFrame:
+    """Stored records of last week's games that a result update looks at."""
+    return p.pending_predictions(stored_predictions(spark, data_dir), now, mode, days)
+
+
 def reconcile_results(spark: SparkSession, data_dir: str, now=P.SCORING_CUT,
                       mode: str = "all", days: int = 7) -> DataFrame:
     """The store with real winners and verdicts of last week's games patched in."""

@@ -117,3 +117,30 @@ def test_tokens_of_a_made_up_game(spark):
     assert got["B"] == (0.0, sorted(["team_B", "team_player_q1", "opponent_A",
                                      "opponent_player_p1", "opponent_player_p2",
                                      "division_None", "gender_Male"]))
+
+
+def test_auc_and_class_report_against_brute_force(spark):
+    import random
+
+    rng = random.Random(3)
+    # Made-up scores with ties: p1 in tenths, labels drawn around it.
+    rows = []
+    for _ in range(300):
+        p1 = rng.randint(0, 10) / 10
+        label = 1.0 if rng.random() < p1 else 0.0
+        rows.append((0, label, 1.0 if p1 >= 0.5 else 0.0, p1))
+    df = spark.createDataFrame(rows, "fold int, label double, prediction double, p1 double")
+    got = E.accuracy_and_auc(spark, df).collect()[0]
+    pos = [r[3] for r in rows if r[1] == 1.0]
+    neg = [r[3] for r in rows if r[1] == 0.0]
+    pairs = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg)
+    assert got.auc == pytest.approx(pairs / (len(pos) * len(neg)), abs=1e-12)
+    assert got.accuracy == pytest.approx(sum(r[1] == r[2] for r in rows) / len(rows))
+    report = {r.label: r for r in E.class_report(df).collect()}
+    for cls in (0.0, 1.0):
+        tp = sum(1 for r in rows if r[1] == cls and r[2] == cls)
+        predicted = sum(1 for r in rows if r[2] == cls)
+        support = sum(1 for r in rows if r[1] == cls)
+        assert report[cls].support == support
+        assert report[cls].precision == pytest.approx(tp / predicted)
+        assert report[cls].recall == pytest.approx(tp / support)

@@ -99,3 +99,23 @@ def test_documents_omit_absent_verdict(spark):
     assert parsed["g2"]["prediction_correct"] is True
     assert parsed["g1"]["game_date"] == "2021-09-28T12:00:00"
     assert parsed["g1"]["team_a_players_ranks"] == [{"P One": 1.0}]
+
+
+def test_stream_grading_agrees_with_database_grading(spark):
+    from conftest import data_dir
+    from courtside.plans import predictions as plans
+    from courtside.plans import streams
+
+    folder = data_dir("sf0.01")
+    stored = {r.game_id: (r.actual_winner, r.prediction_correct)
+              for r in plans.stored_predictions(spark, folder).collect()}
+    db = {r.game_id: (r.actual_winner, r.prediction_correct)
+          for r in plans.reconcile_results(spark, folder, days=200).collect()}
+    fed = {r.game_id: (r.actual_winner, r.prediction_correct)
+           for r in streams.stream_results(spark, folder, days=200).collect()}
+    assert set(db) == set(fed) == set(stored)
+    changed = [g for g in db if db[g] != stored[g]]
+    assert changed
+    # The feed trims white space from winners; the database view keeps them as stored.
+    assert all(fed[g][1] == db[g][1] for g in db if db[g][0] is not None
+               and fed[g][0] is not None and fed[g][0] == db[g][0].strip())
