@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.functions.columns import has_text, zero_fill
+from courtside.functions.columns import has_text, signed_result_col, zero_fill
 from courtside.operators.games import distinct_games, history_before
+from courtside.operators.heuristics import leave_one_out
 
 FORM = ("wins", "losses", "season_wins", "season_losses", "tournaments", "ranking_mean")
 CAREER = ("wins", "losses", "season_wins", "season_losses", "season_tournaments", "tournaments",
@@ -285,3 +286,85 @@ def side_difference(form: DataFrame) -> DataFrame:
     return per_game.select("game_id", F.zip_with(F.coalesce("_home", zeros),
                                                  F.coalesce("_away", zeros),
                                                  lambda x, y: x - y).alias("diff"))
+
+
+def player_totals(rows: DataFrame) -> DataFrame:
+    """Per player: distinct games, summed signed results and summed rankings.
+
+    Each distinct (player, game, team) counts once, as in the leave-one-out
+    heuristics, so a repeated row never doubles a total.
+    """
+    values = rows.groupBy("player_id", "game_id", "team_name").agg(
+        F.min(F.col("ranking_points")).alias("_rank"),
+        F.min(signed_result_col()).alias("_net"))
+    return values.groupBy("player_id").agg(
+        F.countDistinct("game_id").alias("games"),
+        F.sum("_net").cast("bigint").alias("net_wins"),
+        F.sum("_rank").cast("double").alias("ranking_total"))
+
+
+def team_scores(rows: DataFrame) -> DataFrame:
+    """Per game and team name: the summed leave-one-out net wins and rankings
+    of its distinct players, the two scores the heuristics compare."""
+    return leave_one_out(rows).groupBy("game_id", "team_name").agg(
+        F.sum("net_loo").cast("bigint").alias("net_wins_score"),
+        F.sum("loo").cast("double").alias("ranking_score"))
+
+
+def current_season(window_rows: DataFrame) -> DataFrame:
+    """Per home or away name: its own largest season and the window's largest.
+
+    Training reads the window-wide season; scoring reads each team's own. The
+    window-wide value is one aggregate row joined by broadcast, never a
+    window over the whole table.
+    """
+    games = window_games(window_rows)
+    overall = window_rows.agg(F.max("season").alias("overall_season"))
+    own = (games.select(F.explode(F.array_distinct(F.array("home_team", "away_team")))
+                        .alias("team_name"), "season")
+           .where(F.col("team_name").isNotNull())
+           .groupBy("team_name").agg(F.max("season").alias("team_season")))
+    return own.crossJoin(F.broadcast(overall))
+
+
+def season_record(window_rows: DataFrame, season_scope: str = "global") -> DataFrame:
+    """Wins, losses and tournaments of every home or away name within the
+    current season; a game with no season never counts."""
+    counts = team_counts(window_games(window_rows), season_scope).where(F.col("has_side") == 1)
+    return counts.select(F.col("team").alias("team_name"), "season_wins", "season_losses",
+                         "season_tournaments")
+
+
+def roster_ranking_mean(window_rows: DataFrame, n: int = 4) -> DataFrame:
+    """Per team name: mean ranking of its core players at its latest start, 0 if none."""
+    teams = window_rows.where(F.col("team_name").isNotNull()).select("team_name").distinct()
+    return (teams.join(core_ranking(window_rows, n), "team_name", "left")
+            .select("team_name", F.coalesce(F.col("ranking_mean"), F.lit(0.0))
+                    .cast("double").alias("ranking_mean")))
+
+
+def appearance_ranking_mean(window_rows: DataFrame) -> DataFrame:
+    """Per team name: mean ranking over all its rows at its latest start, so a
+    player listed twice weighs twice."""
+    latest = latest_rows(window_rows.where(F.col("team_name").isNotNull()))
+    return latest.groupBy("team_name").agg(
+        F.coalesce(F.avg("ranking_points"), F.lit(0.0)).cast("double").alias("ranking_mean"))
+
+
+def roster_ranking_sum(rows: DataFrame) -> DataFrame:
+    """Per game and team name: the summed ranking of the side's rows."""
+    return rows.groupBy("game_id", "team_name").agg(
+        F.sum("ranking_points").cast("double").alias("ranking_total"))
+
+
+def core_player_details(window_rows: DataFrame, n: int = 4) -> DataFrame:
+    """Name and ranking of each core player of each team, once per team and player."""
+    latest = latest_rows(window_rows.where(F.col("team_name").isNotNull()))
+    core = core_players(latest, n=n).select("team_name", "player_id", "ranking_points")
+    names = (latest.join(core.select("team_name", "player_id"), ["team_name", "player_id"],
+                         "left_semi")
+             .groupBy("team_name", "player_id")
+             .agg(F.min(F.struct("first_name", "last_name")).alias("_n")))
+    return core.join(names, ["team_name", "player_id"]).select(
+        "team_name", "player_id", F.col("_n.first_name").alias("first_name"),
+        F.col("_n.last_name").alias("last_name"), "ranking_points")

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from courtside.functions.columns import zero_fill_array
 from courtside.operators import cards as c
 from courtside.operators import features as f
 from courtside.operators import games as g
 from courtside.operators import training as t
 from courtside.operators.ordering import number_rows
 from courtside.plans import params as P
-from courtside.sources.tables import scan_appearances
+from courtside.sources.tables import read_table, scan_appearances
 
 
 def _window(spark, data_dir, cut, days):
@@ -225,3 +226,72 @@ def cap_training_set(spark: SparkSession, data_dir: str, cut=P.TRAINING_CUT,
                      days: int = P.LOOKBACK_DAYS, games: int = 15000) -> DataFrame:
     """The rows of the first ``games`` game ids of the difference set."""
     return t.cap_training_set(difference_pairs(spark, data_dir, cut, days), games)
+
+
+def player_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """player_id, games, net_wins, ranking_total over all of a player's games."""
+    return f.player_totals(scan_appearances(spark, data_dir))
+
+
+def team_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """game_id, team_name, net_wins_score, ranking_score: the side scores the
+    heuristics compare, summed over the side's distinct players."""
+    return f.team_scores(scan_appearances(spark, data_dir))
+
+
+def current_season(spark: SparkSession, data_dir: str, cut=P.TRAINING_CUT,
+                   days: int = P.LOOKBACK_DAYS) -> DataFrame:
+    """team_name, team_season, overall_season over the look-back window."""
+    return f.current_season(_window(spark, data_dir, cut, days))
+
+
+def season_record(spark: SparkSession, data_dir: str, cut=P.TRAINING_CUT,
+                  days: int = P.LOOKBACK_DAYS, season_scope: str = "global") -> DataFrame:
+    """team_name, season_wins, season_losses, season_tournaments in the window."""
+    return f.season_record(_window(spark, data_dir, cut, days), season_scope)
+
+
+def roster_ranking_mean(spark: SparkSession, data_dir: str, cut=P.TRAINING_CUT,
+                        days: int = P.LOOKBACK_DAYS) -> DataFrame:
+    """team_name, ranking_mean of the core players at the team's latest start."""
+    return f.roster_ranking_mean(_window(spark, data_dir, cut, days))
+
+
+def appearance_ranking_mean(spark: SparkSession, data_dir: str, cut=P.TRAINING_CUT,
+                            days: int = P.LOOKBACK_DAYS) -> DataFrame:
+    """team_name, ranking_mean over every row at the team's latest start."""
+    return f.appearance_ranking_mean(_window(spark, data_dir, cut, days))
+
+
+def roster_ranking_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """game_id, team_name, ranking_total of each side's rows."""
+    return f.roster_ranking_sum(scan_appearances(spark, data_dir))
+
+
+def core_player_details(spark: SparkSession, data_dir: str, cut=P.TRAINING_CUT,
+                        days: int = P.LOOKBACK_DAYS) -> DataFrame:
+    """team_name, player_id, first_name, last_name, ranking_points of core players."""
+    return f.core_player_details(_window(spark, data_dir, cut, days))
+
+
+def zero_fill(spark: SparkSession, data_dir: str, cut=P.SCORING_CUT,
+              days: int = P.LOOKBACK_DAYS) -> DataFrame:
+    """request_id, team_a, team_b and both teams' six form values for every
+    requested pairing; an unknown or null name, or a NaN value, gives 0."""
+    window = _window(spark, data_dir, cut, days)
+    vecs = t.form_array(f.team_form(window, season_scope="team"))
+    requests = read_table(spark, data_dir, "matchup_requests")
+    a = vecs.select(F.col("team_name").alias("team_a"), F.col("vec").alias("_a"))
+    b = vecs.select(F.col("team_name").alias("team_b"), F.col("vec").alias("_b"))
+    joined = requests.join(a, "team_a", "left").join(b, "team_b", "left")
+    return joined.select("request_id", "team_a", "team_b",
+                         zero_fill_array(F.coalesce("_a", t.zeros())).alias("team_a_form"),
+                         zero_fill_array(F.coalesce("_b", t.zeros())).alias("team_b_form"))
+
+
+def feature_difference(spark: SparkSession, data_dir: str, cut=P.SCORING_CUT,
+                       days: int = P.LOOKBACK_DAYS,
+                       horizon_days: int = P.HORIZON_DAYS) -> DataFrame:
+    """game_id, diff: home-minus-away scoring features of every upcoming game."""
+    form = fixture_form_table(scan_appearances(spark, data_dir), cut, days, horizon_days)
+    return f.side_difference(form)

@@ -6,6 +6,7 @@ and returns a DataFrame with the columns its docstring names.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtside.functions import dates as D
 from courtside.operators import games as g
@@ -182,3 +183,23 @@ def ranking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heuristic B: leave-one-out ranking points; games, hits and five ratios."""
     return h.ranking_backtest(scan_appearances(spark, data_dir))
 
+
+
+def distinct_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per game with its game-level columns."""
+    return g.distinct_games(scan_appearances(spark, data_dir))
+
+
+def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """game_id, event_start text and its UTC instant for every result-feed row;
+    text that is not a full offset timestamp gives null."""
+    feed = read_table(spark, data_dir, "result_feed", ["game_id", "event_start"])
+    return feed.select("game_id", "event_start",
+                       D.parse_offset_timestamp(F.col("event_start")).alias("event_start_utc"))
+
+
+def grade_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """game_id, pick, winner, hit of the ranking heuristic's pick per game;
+    a game with no winner is a miss."""
+    rows = scan_appearances(spark, data_dir)
+    return h.grade_picks(h.ranking_picks(rows), g.game_facts(rows))
