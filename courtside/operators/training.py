@@ -177,6 +177,22 @@ def hashed_features(tokens: DataFrame, width: int = 2 ** 20, input_col: str = "t
                      binary=False).transform(tokens)
 
 
+# The stored form of an ML vector: type 0 is sparse (indices and values),
+# type 1 dense (values only).
+VECTOR_STRUCT = "v struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
+
+
+def vector_counts(vector: Column) -> list[Column]:
+    """``nnz`` and ``total`` of an ML vector, read from its stored values.
+
+    The vector is read through its stored struct in the JVM, so a sparse
+    vector of a million slots is never expanded and no row goes to Python.
+    """
+    values = F.from_json(F.to_json(F.struct(vector.alias("v"))), VECTOR_STRUCT)["v"]["values"]
+    return [F.size(F.filter(values, lambda x: x != 0)).alias("nnz"),
+            F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x).alias("total")]
+
+
 def fourier_weights(dim: int, components: int = 100, gamma: float = 1.0, seed: int = 7):
     """Random Fourier weights for an RBF kernel: W ~ N(0, 2 gamma I), b ~ U(0, 2 pi)."""
     rng = np.random.default_rng(seed)

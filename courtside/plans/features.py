@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from courtside.functions.columns import zero_fill_array
 from courtside.operators import cards as c
@@ -187,18 +186,11 @@ def matchup_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.matchup_tokens(scan_appearances(spark, data_dir))
 
 
-@F.udf(returnType=T.StructType([T.StructField("nnz", T.IntegerType()),
-                                T.StructField("total", T.DoubleType())]))
-def _vector_counts(v):
-    return (int(v.numNonzeros()), float(v.values.sum())) if v is not None else None
-
-
 def hashed_features(spark: SparkSession, data_dir: str, width: int = 2 ** 20) -> DataFrame:
     """Non-zero slots and total count of each side's hashed token vector."""
     hashed = t.hashed_features(t.matchup_tokens(scan_appearances(spark, data_dir)), width)
     return hashed.select("game_id", "team_name", "label",
-                         _vector_counts("features").alias("_c")) \
-        .select("game_id", "team_name", "label", "_c.nnz", "_c.total")
+                         *t.vector_counts(F.col("features")))
 
 
 def fourier_features(spark: SparkSession, data_dir: str, cut=P.TRAINING_CUT,

@@ -102,3 +102,19 @@ def test_patch_changes_only_result_fields(spark):
                 assert r.prediction_correct == (
                     before.game_winner is not None
                     and before.game_winner.lower() == r.actual_winner.lower())
+
+
+def test_vector_counts_match_the_vectors(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from courtside.operators import training as t
+
+    hashed = t.hashed_features(t.matchup_tokens(scan_appearances(spark, data_dir("odd"))))
+    made = spark.createDataFrame([(Vectors.dense([0.0, 2.0, 0.5]),),
+                                  (Vectors.sparse(5, [1, 3], [0.0, 4.0]),)], ["features"])
+    for df in (hashed.select("features"), made):
+        rows = df.select("features", *t.vector_counts(F.col("features"))).collect()
+        assert rows
+        for r in rows:
+            assert r.nnz == r.features.numNonzeros()
+            assert math.isclose(r.total, float(r.features.toArray().sum()))
