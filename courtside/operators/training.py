@@ -108,12 +108,14 @@ def opponent_rosters(sides: DataFrame) -> DataFrame:
 def matchup_tokens(rows: DataFrame) -> DataFrame:
     """Sorted distinct identity tokens per side of a decided game; each counts 1.
 
-    A game has a handful of rows, so all of them are gathered into one array
-    per game (one shuffle, combined partially) and each side's tokens are
-    built there with array functions, instead of joining five aggregates.
+    A game's distinct (team, player, side) entries are gathered into one set
+    per game (one shuffle, combined partially, so copies of a row collapse on
+    the map side and a set never outgrows the game's roster), and each side's
+    tokens are built there with array functions, instead of joining five
+    aggregates.
     """
     per_game = (rows.where(F.col("game_id").isNotNull()).groupBy("game_id").agg(
-        F.collect_list(F.struct("team_name", "player_id", "is_home")).alias("_r"),
+        F.collect_set(F.struct("team_name", "player_id", "is_home")).alias("_r"),
         F.max("winner").alias("winner"), F.max("division_name").alias("division_name"),
         F.max("division_gender").alias("division_gender"))
         .where(has_text("winner")))
