@@ -91,6 +91,17 @@ def side_points_col() -> Column:
     return F.when(F.col("is_home") == 1, F.col("home_points")).otherwise(F.col("away_points"))
 
 
+# Decimal places kept by sums and means of rankings. A sum of doubles depends
+# on the order in which partitions add up; rounding far below the data's one
+# decimal makes the result the same however the rows are partitioned.
+SETTLED_PLACES = 6
+
+
+def settled(col: Column) -> Column:
+    """A sum or mean of rankings rounded to ``SETTLED_PLACES`` decimals."""
+    return F.round(col, SETTLED_PLACES)
+
+
 def zero_fill(col: Column) -> Column:
     """NaN and null become 0.0."""
     return F.coalesce(F.nanvl(col.cast("double"), F.lit(0.0)), F.lit(0.0))

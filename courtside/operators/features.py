@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.functions.columns import has_text, signed_result_col, zero_fill
+from courtside.functions.columns import has_text, settled, signed_result_col, zero_fill
 from courtside.operators.games import distinct_games, history_before
 from courtside.operators.heuristics import leave_one_out
 
@@ -106,7 +106,7 @@ def core_players(latest: DataFrame, key: str = "team_name", n: int = 4) -> DataF
 def core_ranking(window_rows: DataFrame, n: int = 4) -> DataFrame:
     """Mean ranking of each team's core players at its latest window start."""
     core = core_players(latest_rows(window_rows.where(F.col("team_name").isNotNull())), n=n)
-    return core.groupBy("team_name").agg(F.avg("ranking_points").alias("ranking_mean"))
+    return core.groupBy("team_name").agg(settled(F.avg("ranking_points")).alias("ranking_mean"))
 
 
 def team_form(window_rows: DataFrame, season_scope: str = "global",
@@ -124,7 +124,7 @@ def team_form(window_rows: DataFrame, season_scope: str = "global",
         ranking = core_ranking(window_rows)
     elif roster == "row_weighted":
         ranking = (latest_rows(window_rows).groupBy("team_name")
-                   .agg(F.avg("ranking_points").alias("ranking_mean")))
+                   .agg(settled(F.avg("ranking_points")).alias("ranking_mean")))
     elif roster == "both_sides":
         ranking = both_sides_ranking(window_rows)
     else:
@@ -148,7 +148,7 @@ def both_sides_ranking(window_rows: DataFrame, n: int = 4) -> DataFrame:
                                   "event_start"))
     core = core_players(latest_rows(by_team, "side_team"), key="side_team", n=n)
     return (core.groupBy(F.col("side_team").alias("team_name"))
-            .agg(F.avg("ranking_points").alias("ranking_mean")))
+            .agg(settled(F.avg("ranking_points")).alias("ranking_mean")))
 
 
 def team_record(window_rows: DataFrame) -> DataFrame:
@@ -233,7 +233,7 @@ def team_career(rows: DataFrame, cut) -> DataFrame:
               .withColumnRenamed("team", "team_name"))
     ranking = (latest_rows(before.where(F.col("team_name").isNotNull()))
                .groupBy("team_name", "player_id").agg(F.min("ranking_points").alias("_r"))
-               .groupBy("team_name").agg(F.avg("_r").alias("ranking_mean")))
+               .groupBy("team_name").agg(settled(F.avg("_r")).alias("ranking_mean")))
     joined = (counts.join(per_tournament(before), "team_name", "left")
               .join(points_per_result(before), "team_name", "left")
               .join(ranking, "team_name", "left"))
@@ -267,7 +267,7 @@ def fixture_form(window_rows: DataFrame, horizon_rows: DataFrame, upcoming: Data
         .select("game_id", "s.is_home", "s.team")
     roster = (horizon_rows.groupBy("game_id", "is_home", "player_id")
               .agg(F.min("ranking_points").alias("_r"))
-              .groupBy("game_id", "is_home").agg(F.avg("_r").alias("ranking_mean")))
+              .groupBy("game_id", "is_home").agg(settled(F.avg("_r")).alias("ranking_mean")))
     joined = (sides.join(counts, "team", "left")
               .join(roster, ["game_id", "is_home"], "left"))
     return joined.select(
@@ -300,7 +300,7 @@ def player_totals(rows: DataFrame) -> DataFrame:
     return values.groupBy("player_id").agg(
         F.countDistinct("game_id").alias("games"),
         F.sum("_net").cast("bigint").alias("net_wins"),
-        F.sum("_rank").cast("double").alias("ranking_total"))
+        settled(F.sum("_rank")).cast("double").alias("ranking_total"))
 
 
 def team_scores(rows: DataFrame) -> DataFrame:
@@ -308,7 +308,7 @@ def team_scores(rows: DataFrame) -> DataFrame:
     of its distinct players, the two scores the heuristics compare."""
     return leave_one_out(rows).groupBy("game_id", "team_name").agg(
         F.sum("net_loo").cast("bigint").alias("net_wins_score"),
-        F.sum("loo").cast("double").alias("ranking_score"))
+        settled(F.sum("loo")).cast("double").alias("ranking_score"))
 
 
 def current_season(window_rows: DataFrame) -> DataFrame:
@@ -348,13 +348,14 @@ def appearance_ranking_mean(window_rows: DataFrame) -> DataFrame:
     player listed twice weighs twice."""
     latest = latest_rows(window_rows.where(F.col("team_name").isNotNull()))
     return latest.groupBy("team_name").agg(
-        F.coalesce(F.avg("ranking_points"), F.lit(0.0)).cast("double").alias("ranking_mean"))
+        F.coalesce(settled(F.avg("ranking_points")), F.lit(0.0)).cast("double")
+        .alias("ranking_mean"))
 
 
 def roster_ranking_sum(rows: DataFrame) -> DataFrame:
     """Per game and team name: the summed ranking of the side's rows."""
     return rows.groupBy("game_id", "team_name").agg(
-        F.sum("ranking_points").cast("double").alias("ranking_total"))
+        settled(F.sum("ranking_points")).cast("double").alias("ranking_total"))
 
 
 def core_player_details(window_rows: DataFrame, n: int = 4) -> DataFrame:

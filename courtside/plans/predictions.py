@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.functions.columns import settled
 from courtside.operators import cards as c
 from courtside.operators import features as f
 from courtside.operators import games as g
@@ -90,7 +91,8 @@ def with_rosters(scored: DataFrame, game_rows: DataFrame) -> DataFrame:
     """The 13-field records of scored games, with each side's ranking list and
     total; an empty side gives an empty list and 0."""
     lists = c.player_ranking_lists(game_rows)
-    totals = game_rows.groupBy("game_id", "is_home").agg(F.sum("ranking_points").alias("_t"))
+    totals = game_rows.groupBy("game_id", "is_home").agg(
+        settled(F.sum("ranking_points")).alias("_t"))
     side = lists.join(totals, ["game_id", "is_home"], "left")
     home = side.where("is_home = 1").select("game_id", F.col("ranks").alias("team_a_players_ranks"),
                                             F.col("_t").alias("team_a_ranking_points"))

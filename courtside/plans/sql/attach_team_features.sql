@@ -39,7 +39,7 @@ core AS (
                                  ORDER BY n DESC, player_id ASC NULLS FIRST) AS rk
     FROM counted)
   WHERE rk <= 4),
-ranking AS (SELECT team_name, avg(ranking_points) AS ranking_mean FROM core GROUP BY team_name),
+ranking AS (SELECT team_name, round(avg(ranking_points), 6) AS ranking_mean FROM core GROUP BY team_name),
 form AS (
   SELECT c.team AS team_name, c.wins, c.losses, c.season_wins, c.season_losses, c.tournaments,
          coalesce(r.ranking_mean, 0.0) AS ranking_mean

@@ -36,7 +36,7 @@ up AS (SELECT game_id, max(home_team) AS home_team, max(away_team) AS away_team
 sides AS (SELECT game_id, 1 AS is_home, home_team AS team FROM up
           UNION ALL SELECT game_id, 0 AS is_home, away_team AS team FROM up),
 roster AS (
-  SELECT game_id, is_home, avg(r) AS ranking_mean FROM (
+  SELECT game_id, is_home, round(avg(r), 6) AS ranking_mean FROM (
     SELECT game_id, is_home, player_id, min(ranking_points) AS r
     FROM h GROUP BY game_id, is_home, player_id)
   GROUP BY game_id, is_home),

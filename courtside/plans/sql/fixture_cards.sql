@@ -9,10 +9,10 @@ SELECT game_id,
        coalesce(list(concat_ws(' ', first_name, last_name) ORDER BY concat_ws(' ', first_name, last_name), ranking_points ASC NULLS FIRST) FILTER (WHERE is_home = 1),
                 []::VARCHAR[]) AS home_players,
        coalesce(list(ranking_points ORDER BY concat_ws(' ', first_name, last_name), ranking_points ASC NULLS FIRST) FILTER (WHERE is_home = 1), []::DOUBLE[]) AS home_ranks,
-       coalesce(sum(coalesce(ranking_points, 0.0)) FILTER (WHERE is_home = 1), 0.0) AS home_total,
+       coalesce(round(sum(coalesce(ranking_points, 0.0)) FILTER (WHERE is_home = 1), 6), 0.0) AS home_total,
        coalesce(list(concat_ws(' ', first_name, last_name) ORDER BY concat_ws(' ', first_name, last_name), ranking_points ASC NULLS FIRST) FILTER (WHERE is_home = 0),
                 []::VARCHAR[]) AS away_players,
        coalesce(list(ranking_points ORDER BY concat_ws(' ', first_name, last_name), ranking_points ASC NULLS FIRST) FILTER (WHERE is_home = 0), []::DOUBLE[]) AS away_ranks,
-       coalesce(sum(coalesce(ranking_points, 0.0)) FILTER (WHERE is_home = 0), 0.0) AS away_total
+       coalesce(round(sum(coalesce(ranking_points, 0.0)) FILTER (WHERE is_home = 0), 6), 0.0) AS away_total
 FROM h
 GROUP BY game_id

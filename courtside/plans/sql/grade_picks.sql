@@ -5,7 +5,7 @@ WITH v AS (
   FROM appearances GROUP BY player_id, game_id, team_name),
 t AS (SELECT player_id, sum(r) AS rt FROM v GROUP BY player_id),
 s AS (
-  SELECT v.game_id, v.team_name, sum(t.rt - v.r) AS score
+  SELECT v.game_id, v.team_name, round(sum(round(t.rt - v.r, 6)), 6) AS score
   FROM v JOIN t USING (player_id) GROUP BY v.game_id, v.team_name),
 p AS (
   SELECT game_id, team_name AS pick FROM (

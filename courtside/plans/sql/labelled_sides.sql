@@ -12,5 +12,5 @@ d AS (
 SELECT row_number() OVER (ORDER BY r.game_id ASC NULLS FIRST, r.team_name ASC NULLS FIRST)
          AS pos,
        r.game_id, r.team_name, r.players,
-       CASE WHEN r.team_name = d.winner THEN 1.0 ELSE 0.0 END AS label
+       CAST(CASE WHEN r.team_name = d.winner THEN 1.0 ELSE 0.0 END AS DOUBLE) AS label
 FROM r JOIN d ON r.game_id = d.game_id

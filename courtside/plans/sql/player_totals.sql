@@ -6,6 +6,6 @@ WITH v AS (
                   THEN 1 ELSE -1 END) AS n
   FROM appearances
   GROUP BY player_id, game_id, team_name)
-SELECT player_id, count(DISTINCT game_id) AS games, sum(n) AS net_wins, sum(r) AS ranking_total
+SELECT player_id, count(DISTINCT game_id) AS games, CAST(sum(n) AS BIGINT) AS net_wins, round(sum(r), 6) AS ranking_total
 FROM v
 GROUP BY player_id

@@ -62,7 +62,7 @@ bt AS (SELECT * FROM b WHERE team_name IS NOT NULL),
 l AS (SELECT team_name, max(event_start) AS s FROM bt GROUP BY team_name),
 latest AS (SELECT bt.* FROM bt JOIN l ON bt.team_name = l.team_name AND bt.event_start = l.s),
 ranking AS (
-  SELECT team_name, avg(r) AS ranking_mean FROM (
+  SELECT team_name, round(avg(r), 6) AS ranking_mean FROM (
     SELECT team_name, player_id, min(ranking_points) AS r FROM latest
     GROUP BY team_name, player_id)
   GROUP BY team_name),

@@ -40,9 +40,9 @@ core AS (
                                  ORDER BY n DESC, player_id ASC NULLS FIRST) AS rk
     FROM counted)
   WHERE rk <= 4),
-ranking AS (SELECT team_name, avg(ranking_points) AS ranking_mean FROM core GROUP BY team_name),
+ranking AS (SELECT team_name, round(avg(ranking_points), 6) AS ranking_mean FROM core GROUP BY team_name),
 ranking_rw AS (
-  SELECT team_name, avg(ranking_points) AS ranking_mean FROM latest GROUP BY team_name),
+  SELECT team_name, round(avg(ranking_points), 6) AS ranking_mean FROM latest GROUP BY team_name),
 bt AS (
   SELECT unnest(CASE WHEN home_team IS NOT DISTINCT FROM away_team THEN [home_team]
                      ELSE [home_team, away_team] END) AS side_team,
@@ -61,7 +61,7 @@ bcore AS (
     FROM bcounted)
   WHERE rk <= 4),
 ranking_bs AS (
-  SELECT side_team AS team_name, avg(ranking_points) AS ranking_mean
+  SELECT side_team AS team_name, round(avg(ranking_points), 6) AS ranking_mean
   FROM bcore GROUP BY side_team)
 SELECT 'row_weighted' AS variant, c.team AS team_name, c.wins, c.losses, c.season_wins,
        c.season_losses, c.tournaments, coalesce(r.ranking_mean, 0.0) AS ranking_mean

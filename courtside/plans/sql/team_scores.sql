@@ -6,7 +6,7 @@ WITH v AS (
   FROM appearances
   GROUP BY player_id, game_id, team_name),
 t AS (SELECT player_id, sum(r) AS rt, sum(n) AS nt FROM v GROUP BY player_id)
-SELECT v.game_id, v.team_name, sum(t.nt - v.n) AS net_wins_score,
-       sum(t.rt - v.r) AS ranking_score
+SELECT v.game_id, v.team_name, CAST(sum(t.nt - v.n) AS BIGINT) AS net_wins_score,
+       round(sum(round(t.rt - v.r, 6)), 6) AS ranking_score
 FROM v JOIN t USING (player_id)
 GROUP BY v.game_id, v.team_name
