@@ -130,3 +130,45 @@ def test_streamed_scoring_over_split_rosters_equals_batch_scoring(spark, store):
                             r.actual_winner, r.prediction_correct) for r in df.collect()}
 
     assert keyed(streamed) == keyed(batch)
+
+
+def test_streamed_scoring_resumes_from_its_checkpoint(spark, store):
+    d = data_dir(SMALL)
+    rows = scan_appearances(spark, d)
+    now, days, horizon = P.SCORING_CUT, P.LOOKBACK_DAYS, P.HORIZON_DAYS
+    model = L.fit_form_model(spark, rows, now, days, rounds=ROUNDS)
+    window = g.history_window(rows, now, days)
+    columns = ("event_start", "event_name", "home_team", "away_team")
+
+    def score(game_rows):
+        return PR.score_with(model, window, game_rows, g.distinct_games(game_rows, columns), now)
+
+    folder = os.path.join(store, "restart-rows")
+    raw = spark.read.parquet(d + "/appearances.parquet")
+    half = F.pmod(F.xxhash64("player_id"), F.lit(2))
+    raw.where(half == 0).coalesce(1).write.parquet(folder + "/part-a")
+    raw.where(half == 1).coalesce(1).write.parquet(folder + "/part-b")
+    inbox = os.path.join(store, "restart-inbox")
+    os.makedirs(inbox)
+    initial = read_table(spark, d, "predictions")
+    base = os.path.join(store, "restart-run")
+
+    def run():
+        return run_scoring(spark, inbox, initial, base + "/store", base + "/seen",
+                           base + "/checkpoint", lambda b: g.in_horizon(b, now, horizon), score,
+                           file_glob="appearances-*.parquet")
+
+    # The second file arrives after the first run has stopped.
+    for i, sub in enumerate(("part-a", "part-b")):
+        name = next(f for f in os.listdir(os.path.join(folder, sub)) if f.endswith(".parquet"))
+        os.link(os.path.join(folder, sub, name), os.path.join(inbox, f"appearances-{i}.parquet"))
+        streamed = run()
+    batch = p.upsert(initial.select(*p.RECORD), score(g.in_horizon(rows, now, horizon)))
+
+    def keyed(df):
+        # Totals are sums of doubles, rounded to six places by the job.
+        return {r.game_id: (r.game_winner, round(r.probability, 9), r.team_a_ranking_points,
+                            r.team_b_ranking_points, r.actual_winner, r.prediction_correct)
+                for r in df.collect()}
+
+    assert keyed(streamed) == keyed(batch)
