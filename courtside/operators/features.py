@@ -173,9 +173,12 @@ def tournaments_played(window_rows: DataFrame) -> DataFrame:
         F.countDistinct(F.when(in_season, F.col("event_name"))).alias("season_tournaments"))
 
 
-def side_games(rows: DataFrame) -> DataFrame:
-    """Per (team as home or away, game): event, season and whether it won/lost."""
-    games = window_games(rows)
+def side_games(rows: DataFrame, games: DataFrame | None = None) -> DataFrame:
+    """Per (team as home or away, game): event, season and whether it won/lost.
+
+    ``games`` is the game table of ``rows`` when the caller already has it.
+    """
+    games = window_games(rows) if games is None else games
     t = F.col("team")
     return (games.select("*", F.explode(F.array_distinct(F.array("home_team", "away_team")))
                          .alias("team"))
@@ -184,10 +187,10 @@ def side_games(rows: DataFrame) -> DataFrame:
                     F.coalesce(F.col("loser") == t, F.lit(False)).alias("lost")))
 
 
-def per_tournament(rows: DataFrame) -> DataFrame:
+def per_tournament(rows: DataFrame, games: DataFrame | None = None) -> DataFrame:
     """Per team: mean games per tournament entered and mean wins over
     tournaments with at least one win (0 when there are none)."""
-    by_event = side_games(rows).groupBy("team", "event_name").agg(
+    by_event = side_games(rows, games).groupBy("team", "event_name").agg(
         F.count(F.lit(1)).alias("_games"), F.count_if("won").alias("_wins"))
     return by_event.groupBy(F.col("team").alias("team_name")).agg(
         F.coalesce(F.avg("_games"), F.lit(0.0)).alias("games_per_tournament"),
@@ -223,18 +226,21 @@ def points_per_result(rows: DataFrame) -> DataFrame:
                       ((F.col("_hl") + F.col("_al")) / 2).alias("points_per_loss"))
 
 
-def team_career(rows: DataFrame, cut) -> DataFrame:
+def team_career(rows: DataFrame, cut, games: DataFrame | None = None) -> DataFrame:
     """Eleven all-time features before the cut for every home or away name.
 
-    All eleven are 0 for a team without a win or a loss.
+    All eleven are 0 for a team without a win or a loss. ``games`` is the
+    game table of the rows before the cut when the caller has staged it; the
+    record counts and the per-tournament means both read it.
     """
     before = history_before(rows, cut)
-    counts = (team_counts(window_games(before), "team").where(F.col("has_side") == 1)
+    games = window_games(before) if games is None else games
+    counts = (team_counts(games, "team").where(F.col("has_side") == 1)
               .withColumnRenamed("team", "team_name"))
     ranking = (latest_rows(before.where(F.col("team_name").isNotNull()))
                .groupBy("team_name", "player_id").agg(F.min("ranking_points").alias("_r"))
                .groupBy("team_name").agg(settled(F.avg("_r")).alias("ranking_mean")))
-    joined = (counts.join(per_tournament(before), "team_name", "left")
+    joined = (counts.join(per_tournament(before, games), "team_name", "left")
               .join(points_per_result(before), "team_name", "left")
               .join(ranking, "team_name", "left"))
     no_result = (F.col("wins") == 0) & (F.col("losses") == 0)

@@ -17,6 +17,7 @@ from courtside.operators import games as g
 from courtside.operators import training as t
 from courtside.operators.ordering import number_rows
 from courtside.plans import params as P
+from courtside.session import checkpointed
 from courtside.sources.tables import read_table, scan_appearances
 
 
@@ -112,8 +113,15 @@ def team_form_variants(spark: SparkSession, data_dir: str, cut=P.TRAINING_CUT,
 
 
 def team_career(spark: SparkSession, data_dir: str, cut=P.TRAINING_CUT) -> DataFrame:
-    """Eleven all-time features per team before the cut."""
-    return f.team_career(scan_appearances(spark, data_dir), cut)
+    """Eleven all-time features per team before the cut.
+
+    The game table of the rows before the cut feeds three aggregates, so it
+    is built once and staged instead of being aggregated from the rows three
+    times.
+    """
+    rows = scan_appearances(spark, data_dir)
+    games = checkpointed(spark, f.window_games(g.history_before(rows, cut)))
+    return f.team_career(rows, cut, games)
 
 
 def fixture_form_table(rows: DataFrame, cut, days: int, horizon_days: int) -> DataFrame:

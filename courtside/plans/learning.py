@@ -22,7 +22,7 @@ from courtside.operators import heuristics as h
 from courtside.operators import training as t
 from courtside.plans import features as FT
 from courtside.plans import params as P
-from courtside.session import ensure_checkpoint_dir, run_path
+from courtside.session import checkpointed, run_path
 from courtside.sources.tables import read_table, scan_appearances
 
 CV_CLASSIFIERS = ("logistic", "gaussian_nb", "random_forest", "boosted_trees")
@@ -32,8 +32,7 @@ GRID = (0.1, 0.25)
 
 def staged(spark: SparkSession, df: DataFrame) -> DataFrame:
     """``df`` written to the checkpoint folder and read back, lineage cut."""
-    ensure_checkpoint_dir(spark)
-    return df.checkpoint(eager=True)
+    return checkpointed(spark, df)
 
 
 def dense_training_set(spark: SparkSession, data_dir: str, cut=P.TRAINING_CUT,

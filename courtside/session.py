@@ -63,6 +63,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def checkpointed(spark: SparkSession, df):
+    """``df`` written to the checkpoint folder and read back, lineage cut.
+
+    Used where one intermediate table feeds several branches of a job, so it
+    is computed once, and where a lost executor should re-read rather than
+    recompute it.
+    """
+    ensure_checkpoint_dir(spark)
+    return df.checkpoint(eager=True)
+
+
 def source_tag(*parts: str) -> str:
     """Stable short folder name for a source, so reruns land in one place."""
     return hashlib.sha1("\x1f".join(parts).encode("utf-8")).hexdigest()[:16]
