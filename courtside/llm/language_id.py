@@ -161,7 +161,8 @@ def fit(documents: DataFrame, pieces: Sequence[str], limit: int = SAMPLE_LIMIT)
         return pd.DataFrame({"lang": [group["lang"].iloc[0]], "odds": [odds.tolist()]})
 
     rows = sorted(sample.groupBy("lang").applyInPandas(learn, "lang string, odds array<double>").collect())
-    return [row["lang"] for row in rows], np.array([row["odds"] for row in rows]).reshape(len(rows), -1).T
+    odds = np.array([row["odds"] for row in rows]).reshape(len(rows), len(pieces) + 1)
+    return [row["lang"] for row in rows], odds.T
 
 
 def identify(documents: DataFrame, languages: Sequence[str], pieces: Sequence[str],

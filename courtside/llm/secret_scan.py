@@ -35,7 +35,7 @@ HEX_RUN = "[0-9a-f]{16,}"
 TOKEN = "[A-Za-z0-9+/_=-]{20,}"
 
 #: Documents that the identifier model is fitted on, at most.
-SAMPLE_LIMIT = 2_000
+SAMPLE_LIMIT = 300
 #: Log odds in favour of the random model that make a token a secret.
 MIN_LOG_ODDS = 10.0
 
@@ -90,11 +90,11 @@ def transition_odds(documents: DataFrame, limit: int = SAMPLE_LIMIT) -> list[flo
     words = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
              .select(F.explode_outer(F.array_distinct(identifiers)).alias("word"))
              .where(f"word is not null and not word rlike '{HEX_RUN}|{ACCESS_KEY}'"))
-    samples = words.select(F.explode(F.array(
+    samples = words.select(F.explode_outer(F.array(
         F.struct(F.lit(0).alias("random"), F.col("word").alias("token")),
         F.struct(F.lit(1).alias("random"),
                  F.base64(F.unhex(F.sha2("word", 256))).alias("token")))).alias("sample"))
-    counts = (samples.select("sample.random", F.explode(_transitions(F.col("sample.token"))).alias("pair"))
+    counts = (samples.select("sample.random", F.explode_outer(_transitions(F.col("sample.token"))).alias("pair"))
               .groupBy("random", "pair").count().collect())
     seen = {(row["random"], row["pair"]): row["count"] for row in counts}
     firsts: Counter[tuple[int, int]] = Counter()
