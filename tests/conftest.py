@@ -16,14 +16,6 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
-
 @pytest.fixture(scope="session")
 def store():
     with tempfile.TemporaryDirectory(prefix="courtside-test-") as folder:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_folders import data_dir
 from courtside.models import classifiers as C
 from courtside.models import evaluation as E
 from courtside.operators import training as t

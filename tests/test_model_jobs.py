@@ -10,7 +10,7 @@ from pyspark.ml.classification import LinearSVC
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_folders import data_dir
 from courtside.models import calibration as K
 from courtside.operators import games as g
 from courtside.operators import predictions as p

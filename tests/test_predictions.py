@@ -102,7 +102,7 @@ def test_documents_omit_absent_verdict(spark):
 
 
 def test_stream_grading_agrees_with_database_grading(spark):
-    from conftest import data_dir
+    from table_folders import data_dir
     from courtside.plans import predictions as plans
     from courtside.plans import streams
 

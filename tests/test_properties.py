@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_folders import data_dir
 from courtside.operators import cards as c
 from courtside.operators import features as f
 from courtside.operators import games as g

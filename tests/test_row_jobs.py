@@ -8,7 +8,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_folders import data_dir
 from courtside.functions.dates import parse_offset_timestamp
 from courtside.operators import features as f
 from courtside.operators import games as g

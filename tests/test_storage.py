@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_folders import data_dir
 from courtside.operators import ingest
 from courtside.plans import features, games, storage
 from courtside.sources.tables import APPEARANCES_SCHEMA
