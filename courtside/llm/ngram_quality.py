@@ -151,5 +151,7 @@ def _repeated_words() -> Column:
 
 def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass every rule, with their columns unchanged."""
-    weights = slot_weights(documents, trusted_ids(labels))
-    return measure(documents, weights).where("kept").select("row.*")
+    measured = measure(documents, slot_weights(documents, trusted_ids(labels)))
+    # A plain filter would be pushed below the measures, with a copy of them all for each use.
+    kept = measured.select(F.explode_outer(F.when(F.col("kept"), F.array("row"))).alias("row"))
+    return kept.where("row is not null").select("row.*")
