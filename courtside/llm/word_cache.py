@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 #: Distinct words kept at a time.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 300_000
 
 
 class WordCache:
