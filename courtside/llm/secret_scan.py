@@ -41,6 +41,8 @@ MIN_LOG_ODDS = 10.0
 
 ASCII = 128
 ALPHABET = 66
+#: Pseudo-transitions from each character.
+PRIOR = 10.0
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 MASK = "[SECRET]"
 
@@ -97,12 +99,17 @@ def transition_odds(documents: DataFrame, limit: int = SAMPLE_LIMIT) -> list[flo
     counts = (samples.select("sample.random", F.explode_outer(_transitions(F.col("sample.token"))).alias("pair"))
               .groupBy("random", "pair").count().collect())
     seen = {(row["random"], row["pair"]): row["count"] for row in counts}
-    firsts: Counter[tuple[int, int]] = Counter()
+    before: Counter[tuple[int, int]] = Counter()
+    after: Counter[tuple[int, int]] = Counter()
     for (random, pair), count in seen.items():
-        firsts[random, pair // ASCII] += count
+        before[random, pair // ASCII] += count
+        after[random, pair % ASCII] += count
+    total = {kind: sum(row["count"] for row in counts if row["random"] == kind) for kind in (0, 1)}
 
     def log_chance(random: int, pair: int) -> float:
-        return math.log((seen.get((random, pair), 0) + 1) / (firsts[random, pair // ASCII] + ALPHABET))
+        """Of the second character after the first, drawn towards how common it is at all."""
+        common = (after[random, pair % ASCII] + 1) / (total[random] + ALPHABET)
+        return math.log((seen.get((random, pair), 0) + PRIOR * common) / (before[random, pair // ASCII] + PRIOR))
 
     return [log_chance(1, pair) - log_chance(0, pair) if seen else 0.0 for pair in range(ASCII * ASCII)]
 
