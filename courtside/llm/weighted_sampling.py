@@ -26,7 +26,8 @@ from courtside.llm.blocks import text_blocks, texts
 
 SAMPLES = 64
 BLOCK_BYTES = 2_000_000
-BLOCK_TERMS = 50_000
+#: Terms drawn for at a time, few enough for a processor's cache.
+BLOCK_TERMS = 2_000
 #: Text in a range of ids, and the most ranges there can be.
 RANGE_BYTES = 32_000_000
 MAX_RANGES = 20_000
@@ -39,29 +40,34 @@ def _terms(text: str) -> list[int]:
             for before, word in zip([0, *map(xxhash.xxh32_intdigest, words)], words)]
 
 
-def _uniform(terms: np.ndarray, stream: int, samples: int) -> np.ndarray:
-    """Numbers in (0, 1) for each term and sample, the same wherever the term occurs."""
-    with np.errstate(over="ignore"):
-        keys = terms[:, None] + (np.arange(samples, dtype=np.uint64) * np.uint64(8) + np.uint64(stream + 1)) \
-            * np.uint64(0x9E3779B97F4A7C15)
-        keys ^= keys >> np.uint64(30)
-        keys *= np.uint64(0xBF58476D1CE4E5B9)
-        keys ^= keys >> np.uint64(27)
-        keys *= np.uint64(0x94D049BB133111EB)
-    return ((keys >> np.uint64(40)).astype(np.float32) + np.float32(0.5)) / np.float32(1 << 24)
+def _bits(terms: np.ndarray, stream: int, samples: int) -> np.ndarray:
+    """64 random bits for each term and sample, the same wherever the term occurs."""
+    steps = (np.arange(samples, dtype=np.uint64) * np.uint64(2) + np.uint64(stream + 1)) * np.uint64(0x9E3779B97F4A7C15)
+    keys = terms[:, None] + steps
+    keys ^= keys >> np.uint64(30)
+    keys *= np.uint64(0xBF58476D1CE4E5B9)
+    keys ^= keys >> np.uint64(27)
+    keys *= np.uint64(0x94D049BB133111EB)
+    keys ^= keys >> np.uint64(31)
+    return keys
+
+
+def _uniform(bits: np.ndarray, place: int) -> np.ndarray:
+    """One of the three numbers in (0, 1) that 64 bits give."""
+    part = (bits >> np.uint64(21 * place)).astype(np.uint32) & np.uint32((1 << 21) - 1)
+    return (part.astype(np.float32) + np.float32(0.5)) * np.float32(1 / (1 << 21))
 
 
 def _draws(terms: np.ndarray, weights: np.ndarray, samples: int) -> np.ndarray:
     """Per weighted term and sample, its value above the mark that choosing it leaves."""
-    gamma = -np.log(_uniform(terms, 0, samples) * _uniform(terms, 1, samples))
-    shift = _uniform(terms, 2, samples)
+    first, second = _bits(terms, 0, samples), _bits(terms, 1, samples)
+    gamma = -np.log(_uniform(first, 0) * _uniform(first, 1))
+    shift = _uniform(first, 2)
     level = np.floor(np.log(weights.astype(np.float32))[:, None] / gamma + shift)
-    value = (np.log(-np.log(_uniform(terms, 3, samples) * _uniform(terms, 4, samples)))
-             - gamma * (level - shift + 1))
+    value = np.log(-np.log(_uniform(second, 0) * _uniform(second, 1))) - gamma * (level - shift + 1)
     order = value.view(np.int32)
     order = np.where(order < 0, ~order, order | np.int32(-2**31)).view(np.uint32)  # sorts as the floats do
-    with np.errstate(over="ignore"):
-        mark = (terms[:, None] + level.astype(np.int64).view(np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
+    mark = (terms[:, None] + level.astype(np.int64).view(np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
     return order.astype(np.uint64) << np.uint64(32) | mark >> np.uint64(32)
 
 
