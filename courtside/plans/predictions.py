@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.functions.columns import settled
+from courtside.functions.columns import instant, settled
 from courtside.operators import cards as c
 from courtside.operators import features as f
 from courtside.operators import games as g
@@ -46,13 +46,19 @@ def pending_predictions(spark: SparkSession, data_dir: str, now=P.SCORING_CUT,
     return p.pending_predictions(stored_predictions(spark, data_dir), now, mode, days)
 
 
+def decided_last_week(spark: SparkSession, data_dir: str, now, days: int) -> DataFrame:
+    """Decided games of the last ``days`` days; the scan reads only their rows."""
+    rows = scan_appearances(spark, data_dir, ["game_id", "winner", "loser", "event_start"])
+    return g.decided_games(rows.where((F.col("event_start") > instant(p.week_back_midnight(now, days)))
+                                      & (F.col("event_start") < instant(now))))
+
+
 def reconcile_results(spark: SparkSession, data_dir: str, now=P.SCORING_CUT,
                       mode: str = "all", days: int = 7) -> DataFrame:
     """The store with real winners and verdicts of last week's games patched in."""
     stored = stored_predictions(spark, data_dir)
     pending = p.pending_predictions(stored, now, mode, days)
-    games = g.decided_games(scan_appearances(spark, data_dir,
-                                             ["game_id", "winner", "loser", "event_start"]))
+    games = decided_last_week(spark, data_dir, now, days)
     winners = p.winners_for_games(games, pending, p.week_back_midnight(now, days), now)
     patched = p.patch_predictions(stored, p.grade_predictions(pending, winners))
     return write_store(spark, patched, "predictions_reconciled", data_dir, str(now), mode)
@@ -205,8 +211,7 @@ def winners_for_games(spark: SparkSession, data_dir: str, now=P.SCORING_CUT,
     """game_id, winner of the stored games of last week that have a winner."""
     stored = stored_predictions(spark, data_dir)
     pending = p.pending_predictions(stored, now, "all", days)
-    games = g.decided_games(scan_appearances(spark, data_dir,
-                                             ["game_id", "winner", "loser", "event_start"]))
+    games = decided_last_week(spark, data_dir, now, days)
     return p.winners_for_games(games, pending, p.week_back_midnight(now, days), now)
 
 

@@ -48,7 +48,7 @@ def ingest_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
     good, bad = i.split_rows(raw)
     clean_path = table_path(spark, "appearances_clean", data_dir)
     quarantine_path = table_path(spark, "appearances_quarantine", data_dir)
-    write_partitions(good, clean_path, "season")
+    good.write.mode("overwrite").partitionBy("season").parquet(clean_path)  # seasons the source lost go too
     bad.write.mode("overwrite").parquet(quarantine_path)
     clean = spark.read.parquet(clean_path)
     quarantined = spark.read.parquet(quarantine_path)
