@@ -14,6 +14,7 @@ from courtside.functions.columns import zero_fill_array
 from courtside.operators import cards as c
 from courtside.operators import features as f
 from courtside.operators import games as g
+from courtside.operators import timeline
 from courtside.operators import training as t
 from courtside.operators.ordering import number_rows
 from courtside.plans import params as P
@@ -295,3 +296,10 @@ def feature_difference(spark: SparkSession, data_dir: str, cut=P.SCORING_CUT,
     """game_id, diff: home-minus-away scoring features of every upcoming game."""
     form = fixture_form_table(scan_appearances(spark, data_dir), cut, days, horizon_days)
     return f.side_difference(form)
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str, days: int = P.LOOKBACK_DAYS) -> DataFrame:
+    """game_id, event_start, home_features, away_features, home_won of every game with
+    a result. The features are both teams' form before the game, so a model trained on
+    them never sees the result it predicts."""
+    return timeline.point_in_time_features(scan_appearances(spark, data_dir), days)

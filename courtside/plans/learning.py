@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from courtside.models import classifiers as C
 from courtside.models import evaluation as E
+from courtside.models import strength
 from courtside.operators import features as f
 from courtside.operators import games as g
 from courtside.operators import heuristics as h
@@ -243,3 +244,10 @@ def comparison_report(spark: SparkSession, data_dir: str, k: int = 10,
     for o in out[1:]:
         result = result.unionByName(o)
     return result
+
+
+def player_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """player_id, games, strength of every player with a decided game, rated from all
+    results at once with team-mates and opponents taken into account."""
+    return strength.player_strength(scan_appearances(
+        spark, data_dir, ["game_id", "player_id", "is_home", "won_by"]))

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from courtside.operators import games as g
 from courtside.operators import ingest as i
+from courtside.operators import spellings as sp
 from courtside.plans import features as FT
 from courtside.plans import params as P
-from courtside.session import table_path
+from courtside.session import checkpointed, table_path
 from courtside.sources.tables import (
     APPEARANCES_SCHEMA, RESULT_FEED_SCHEMA, scan_appearances, table_location)
 
@@ -149,3 +150,20 @@ def save_team_features(spark: SparkSession, data_dir: str, cut=P.TRAINING_CUT,
     form.repartitionByRange("team_name").sortWithinPartitions("team_name") \
         .write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def unify_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """spelling, team, games of every spelling of a team name.
+
+    The player rows are written with each name replaced by its team, at
+    ``unified_rows_path``.
+    """
+    rows = scan_appearances(spark, data_dir)
+    names = checkpointed(spark, sp.team_spellings(rows))
+    sp.unify(rows, names).write.mode("overwrite").parquet(unified_rows_path(spark, data_dir))
+    return names
+
+
+def unified_rows_path(spark: SparkSession, data_dir: str) -> str:
+    """Where ``unify_team_names`` writes the player rows of ``data_dir``."""
+    return table_path(spark, "unified_appearances", data_dir)
