@@ -139,7 +139,7 @@ def _beside_next(documents: DataFrame) -> DataFrame:
                 F.struct(F.col("before").alias("range"), F.lit(1).alias("border"))))
     return (ranged.join(borders, "key", "left")
             .select("doc_id", "text", "key", F.explode(copies).alias("at")).select("doc_id", "text", "key", "at.*")
-            .repartition(max(1, len(firsts)), "range")
+            .repartitionByRange(max(1, len(firsts)), "range")
             .sortWithinPartitions("range", "border", "key", "text")
             .select("doc_id", "text", "range", "border"))
 
