@@ -9,6 +9,10 @@ stay. A null text stays null and counts as a page without lines. Pages with a nu
 host form one host of their own. Repeated rows count as pages of their own. A line
 on fewer than ``min_pages`` pages of a host always stays, so small hosts keep
 their text. Other columns may have any name.
+
+The lines of a document with many copies are as common as template text. A page that
+would lose most of its characters is such a copy, or has no text of its own, and stays
+whole: which copy to keep is for near-duplicate removal to decide.
 """
 
 from __future__ import annotations
@@ -56,9 +60,8 @@ def drop_boilerplate(pages: DataFrame, host: str = "source", text: str = "text",
     rows = whole_rows(pages, F.col(host).alias("page_host"), F.col(text).alias("text"))
     joined = rows.join(dropped, F.col("page_host").eqNullSafe(F.col("host")), "left")
     kept = F.filter(_lines(F.col("text")), lambda line: ~F.array_contains("dropped", _key(line)))
+    own = 2 * F.length(F.array_join("kept", "")) >= F.length(F.translate("text", "\n", ""))
     return (joined.select("row", "text", F.when(F.col("dropped").isNotNull(), kept).alias("kept"))
-            .select("row",
-                    F.when(F.col("kept").isNull(), F.col("text"))
-                    .otherwise(F.array_join("kept", "\n")).alias("cleaned"),
-                    F.coalesce(F.size(_lines(F.col("text"))) - F.size("kept"), F.lit(0))
+            .select("row", F.when(own, F.array_join("kept", "\n")).otherwise(F.col("text")).alias("cleaned"),
+                    F.when(own, F.size(_lines(F.col("text"))) - F.size("kept")).otherwise(F.lit(0))
                     .cast("long").alias("n_dropped")))
