@@ -6,13 +6,14 @@ every page of that host; the same line stays on hosts where it is rare.
 
 Lines are compared without the white space around them, and blank lines always
 stay. A null text stays null and counts as a page without lines. Pages with a null
-host form one host of their own. Repeated rows count as pages of their own. A line
-on fewer than ``min_pages`` pages of a host always stays, so small hosts keep
-their text. Other columns may have any name.
-
-The lines of a document with many copies are as common as template text. A page that
-would lose most of its characters is such a copy, or has no text of its own, and stays
-whole: which copy to keep is for near-duplicate removal to decide.
+host form one host of their own. A line on fewer than ``min_pages`` different pages of
+a host always stays, so small hosts keep their text. Other columns may have any name.
+
+The lines of a document with many copies are as common as template text, but they stand
+on pages that are alike. Pages are told apart by the smallest hash of three words in a
+row, which most edits leave as it is, and a line has to be common among different pages.
+A page that would still lose most of its characters is a copy, or has no text of its
+own, and stays whole: which copy to keep is for near-duplicate removal to decide.
 """
 
 from __future__ import annotations
@@ -20,11 +21,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.columns import WHITE_SPACE, whole_rows
+from courtside.llm.columns import WHITE_SPACE, whole_rows, words
 
 #: Share of a host's pages above which a line is boilerplate.
-MAX_RATIO = 0.08
+MAX_RATIO = 0.005
 MIN_PAGES = 5
+#: Different pages among those with a line, as a share, up to which they are copies.
+COPIES_RATIO = 0.2
 
 
 def _key(line: Column) -> Column:
@@ -35,6 +38,15 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
+def _likeness(hashes: Column) -> Column:
+    """A number that a page, given by its words' hashes, shares with most of its near copies."""
+    triples = hashes
+    for start in (2, 3):
+        triples = F.zip_with(triples, F.slice(hashes, start, F.size(hashes)),
+                             lambda before, word: F.xxhash64(before, word))
+    return F.array_min(F.slice(triples, 1, F.greatest(F.size(hashes) - 2, F.lit(1))))
+
+
 def boilerplate(pages: DataFrame, host: str, text: str, max_ratio: float = MAX_RATIO,
                 min_pages: int = MIN_PAGES) -> DataFrame:
     """Per host, the keys of its boilerplate lines: ``host``, ``dropped``.
@@ -43,11 +55,15 @@ def boilerplate(pages: DataFrame, host: str, text: str, max_ratio: float = MAX_R
     per page, divided by ``max_ratio``, of these.
     """
     filled = F.filter(_lines(F.col(text)), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
-    keys = pages.select(F.col(host).alias("host"),
-                        F.array_distinct(F.transform(filled, _key)).alias("keys"))
-    totals = keys.groupBy("host").agg(F.count("*").alias("pages"))
-    common = (keys.select("host", F.explode("keys").alias("key")).groupBy("host", "key")
-              .agg(F.count("*").alias("containing")).where(F.col("containing") >= min_pages))
+    hashed = pages.select(F.col(host).alias("host"), F.array_distinct(F.transform(filled, _key)).alias("keys"),
+                          F.transform(words(F.col(text)), lambda word: F.xxhash64(word)).alias("hashes"))
+    keys = hashed.select("host", "keys", _likeness(F.col("hashes")).alias("likeness"))
+    totals = pages.groupBy(F.col(host).alias("host")).agg(F.count("*").alias("pages"))
+    common = (keys.select("host", "likeness", F.explode("keys").alias("key"))
+              .groupBy("host", "key", "likeness").agg(F.count("*").alias("alike"))
+              .groupBy("host", "key").agg(F.sum("alike").alias("containing"), F.count("*").alias("different"))
+              .where((F.col("different") >= min_pages)
+                     & (F.col("different") > COPIES_RATIO * F.col("containing"))))
     return (common.alias("c").join(totals.alias("t"), F.col("c.host").eqNullSafe(F.col("t.host")))
             .where(F.col("containing") > max_ratio * F.col("pages"))
             .groupBy("c.host").agg(F.collect_list("key").alias("dropped")))
