@@ -28,7 +28,7 @@ from courtside.llm.blocks import text_blocks, texts
 from courtside.llm.word_cache import WordCache
 
 
-def _byte_symbols() -> list[str]:
+def byte_symbols() -> list[str]:
     """The character that stands for each byte: itself if it prints, else one from 256 on."""
     printing = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = iter(range(256, 512))
@@ -55,8 +55,8 @@ class PairIndexEncoder:
         self._unusual = regex.compile(rf"({marks})|\p{{White_Space}}+")
 
         ids, end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"] or ""
-        self._inner = np.array([ids[symbol] for symbol in _byte_symbols()])
-        self._last = np.array([ids[symbol + end] for symbol in _byte_symbols()])
+        self._inner = np.array([ids[symbol] for symbol in byte_symbols()])
+        self._last = np.array([ids[symbol + end] for symbol in byte_symbols()])
         merges = np.array([(ids[left], ids[right], ids[left + right])
                            for left, right in spec["model"]["merges"]])
         self._size = len(ids)

@@ -7,11 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import (language_id, line_field, ngram_quality, packing, pair_index_bpe, secret_scan,
-                           severity, simhash, site_lines, weighted_sampling)
+from courtside.llm import (kneser_ney, language_id, line_field, ngram_quality, packing, pair_index_bpe,
+                           residue_negatives, secret_scan, severity, simhash, site_lines, token_alignment,
+                           weighted_sampling)
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 #: Field score from which a document is predicted to be good.
 GOOD_SCORE = 0.7
 
@@ -105,3 +107,30 @@ def drop_boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = table(spark, data_dir, "documents").select("doc_id", "text", "source")
     return site_lines.drop_boilerplate(documents).select(
         "row.doc_id", F.col("cleaned").alias("text"), "n_dropped")
+
+
+def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a model of four fifths of the documents."""
+    documents = table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    model = kneser_ney.fit(documents.where(~held_out))
+    return kneser_ney.score(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector, the misleading rows of other labels to train against.
+
+    One label in seven is moved on by one, as wrongly labelled rows would be.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, data_dir, "embeddings").select(
+        "vec_id", label.alias("label"), F.col("embedding").alias("vector"))
+    return residue_negatives.mine(vectors, F.col("vec_id") % 100 == 0)
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer overlap in each document."""
+    return token_alignment.measure(table(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER),
+                                   tokenizer_file(PIECE_MODEL))
