@@ -31,6 +31,8 @@ from courtside.llm.mapped_table import MappedTable, new_table
 START, END = xxhash.xxh64_intdigest(b" "), xxhash.xxh64_intdigest(b"")
 #: Tokens whose pairs a task counts before it hands them on, and words whose hashes it keeps.
 COUNTED_TOKENS, KEPT_WORDS = 4_000_000, 1_000_000
+#: Pairs in a row of a shuffle.
+TRAVELLING_PAIRS = 10_000
 #: Discounts for things seen once, twice and more often, where the text is too small to tell.
 PLAIN_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -71,16 +73,26 @@ def _pair_key(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left ^ (right << np.uint64(1) | right >> np.uint64(63))
 
 
-def count_pairs(documents: DataFrame) -> DataFrame:
-    """``key``, ``left``, ``right`` and ``seen`` of each pair of neighbouring tokens."""
+def count_pairs(documents: DataFrame, table: MappedTable) -> DataFrame:
+    """``key``, ``left``, ``right`` and ``seen`` of each pair of neighbouring tokens, dealt for ``table``.
+
+    Pairs travel in arrays, ordered by their first word: the hashes of most of these are then
+    repeats, which shuffle files hardly hold at all.
+    """
+    names = ["left", "right", "seen"]
 
     def counted(tokens: list[np.ndarray], before: list[np.ndarray]) -> pa.RecordBatch:
         left, right = np.concatenate(before), np.concatenate(tokens)
-        _, first, seen = np.unique(_pair_key(left, right), return_index=True, return_counts=True)
-        order = np.argsort(left[first], kind="stable")   # equal neighbours make small shuffle files
-        first = first[order]
-        return pa.record_batch([left[first].view(np.int64), right[first].view(np.int64), seen[order]],
-                               ["left", "right", "seen"])
+        keys, first, seen = np.unique(_pair_key(left, right), return_index=True, return_counts=True)
+        shards = table.shards(keys)
+        order = np.lexsort((left[first], shards))
+        shards, first = shards[order], first[order]
+        changes = np.flatnonzero(np.diff(shards, prepend=-1))
+        starts = np.union1d(changes, np.arange(0, len(shards), TRAVELLING_PAIRS))
+        ends = pa.array([*starts, len(shards)], pa.int32())
+        return pa.record_batch(
+            [pa.array(shards[starts]), *(pa.ListArray.from_arrays(ends, pa.array(values)) for values in (
+                left[first].view(np.int64), right[first].view(np.int64), seen[order]))], ["shard", *names])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, tokens, before, size = WordHashes(), [], [], 0
@@ -95,9 +107,12 @@ def count_pairs(documents: DataFrame) -> DataFrame:
         if size:
             yield counted(tokens, before)
 
+    packed = documents.select("text").mapInArrow(
+        run, "shard long, left array<long>, right array<long>, seen array<long>")
+    pairs = table.deal(packed).select("shard", F.inline(F.arrays_zip(*names)))
     turned = F.shiftleft("right", 1).bitwiseOR(F.shiftrightunsigned("right", 63))
-    pairs = documents.select("text").mapInArrow(run, "left long, right long, seen long")
-    return pairs.select(F.col("left").bitwiseXOR(turned).alias("key"), "left", "right", "seen")
+    return pairs.groupBy("shard", "left", "right").agg(F.sum("seen").alias("seen")).select(
+        "shard", F.col("left").bitwiseXOR(turned).alias("key"), *names)
 
 
 def _discounts(once: int, twice: int, thrice: int, four: int) -> tuple[float, ...]:
@@ -128,10 +143,11 @@ class LanguageModel:
 
     def log_probabilities(self, tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The base-10 log probability of each token, and how often it was learned."""
-        word = self.words.find(np.append(tokens, np.uint64(START)))
-        left = np.roll(word[:-1], 1)
-        left[starts] = word[-1]
-        word = word[:-1]
+        word = self.words.find(np.append(tokens, np.array([START, END], np.uint64)))
+        marks, word = word[-2:], word[:-2]
+        marks["seen"] = marks["seen"].max()   # a text has one of each
+        left = np.roll(word, 1)
+        left[starts] = marks[0]
         alone = ((_discounted(word["before"], self.word_discounts) + self.unseen / (self.distinct + 1))
                  / max(self.distinct_pairs, 1))
         pair = self.pairs.find(_pair_key(_previous(tokens, starts), tokens))["seen"]
@@ -144,8 +160,6 @@ class LanguageModel:
 def fit(documents: DataFrame) -> LanguageModel:
     """The model of all rows of ``documents``."""
     pairs, words = new_table(documents, "pair_counts", PAIR), new_table(documents, "word_counts", WORD)
-    counted = (pairs.deal(count_pairs(documents)).groupBy("shard", "key", "left", "right")
-               .agg(F.sum("seen").alias("seen")))
     # Each pair tells of both its words: what comes before the second, and what follows the first.
     roles = F.inline(F.array(
         F.struct(F.col("right").alias("key"), F.lit(0).alias("class"), F.col("seen").alias("seen")),
@@ -154,14 +168,13 @@ def fit(documents: DataFrame) -> LanguageModel:
     def number(condition: str) -> Column:
         return F.count_if(F.expr(condition))
 
-    by_word = pairs.write(counted).select(roles).groupBy("key").agg(
-        F.greatest(F.sum(F.when(F.col("class") == 0, F.col("seen")).otherwise(0)),
-                   F.sum(F.when(F.col("class") > 0, F.col("seen")).otherwise(0))).alias("seen"),
+    by_word = pairs.write(count_pairs(documents, pairs)).select(roles).groupBy("key").agg(
+        F.sum(F.when(F.col("class") == 0, F.col("seen")).otherwise(0)).alias("seen"),
         number("class = 0").alias("before"), number("class = 1").alias("once"),
         number("class = 2").alias("twice"), number("class >= 3").alias("more"),
         number("class = 3").alias("thrice"), number("class = 4").alias("four"))
     totals: Row = words.write(words.deal(by_word)).agg(
-        F.sum(F.when(F.col("before") > 0, F.col("seen"))).alias("tokens"), number("before > 0").alias("distinct"),
+        F.sum("seen").alias("tokens"), number("before > 0").alias("distinct"),
         *(F.sum(name).alias(name) for name in ("before", "once", "twice", "thrice", "four")),
         *(number(f"before = {times}").alias(f"before_{times}") for times in range(1, 5)),
         number("before > 2").alias("before_more")).first()

@@ -44,10 +44,15 @@ class MappedTable:
     def _files(self, shard: int) -> tuple[Path, Path]:
         return Path(self.folder, f"{shard}.keys"), Path(self.folder, f"{shard}.records")
 
+    def shards(self, keys: np.ndarray) -> np.ndarray:
+        """The shard of each key."""
+        return (keys >> np.uint64(64 - self.bits)).astype(np.int64)
+
     def deal(self, rows: DataFrame) -> DataFrame:
-        """``rows`` by the ``shard`` of their ``key``, which becomes a column, each shard in one task."""
-        shard = F.shiftrightunsigned("key", 64 - self.bits).alias("shard")
-        return rows.select("*", shard).repartition(1 << self.bits, "shard")
+        """``rows`` with each shard in one task. Without a column ``shard`` they get one from their ``key``."""
+        if "shard" not in rows.columns:
+            rows = rows.withColumn("shard", F.shiftrightunsigned("key", 64 - self.bits))
+        return rows.repartition(1 << self.bits, "shard")
 
     def write(self, rows: DataFrame) -> DataFrame:
         """``rows``, unchanged but for their order, each stored once it has been read from here.
@@ -74,8 +79,8 @@ class MappedTable:
                         column = column.flatten()
                     values = column.to_numpy(zero_copy_only=False)
                     records[field] = values.reshape(len(keys), *self.record[field].shape)
-                shards = keys >> np.uint64(64 - self.bits)
-                starts = np.flatnonzero(np.diff(shards, prepend=shards[:1] + np.uint64(1)))
+                shards = self.shards(keys)
+                starts = np.flatnonzero(np.diff(shards, prepend=-1))
                 for low, high in zip(starts, [*starts[1:], len(keys)]):
                     if shards[low] != current:
                         finish()
@@ -93,8 +98,8 @@ class MappedTable:
         """The record of each key; keys that the table lacks get zeros."""
         wanted, places = np.unique(keys, return_inverse=True)
         found = np.zeros(len(wanted), self.record)
-        shards = wanted >> np.uint64(64 - self.bits)
-        starts = np.flatnonzero(np.diff(shards, prepend=shards[:1] + np.uint64(1)))
+        shards = self.shards(wanted)
+        starts = np.flatnonzero(np.diff(shards, prepend=-1))
         for low, high in zip(starts, [*starts[1:], len(wanted)]):
             names = self._files(int(shards[low]))
             if names[0].exists():
