@@ -7,23 +7,22 @@ feature plan, and a lost executor re-reads them instead of recomputing.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from courtside.functions.columns import to_utc
 from courtside.models import classifiers as C
 from courtside.models import evaluation as E
-from courtside.models import strength
+from courtside.models import form_model, strength
+from courtside.models.form_model import FormModel
 from courtside.operators import features as f
 from courtside.operators import games as g
 from courtside.operators import heuristics as h
 from courtside.operators import training as t
 from courtside.plans import features as FT
 from courtside.plans import params as P
-from courtside.session import checkpointed, run_path
+from courtside.session import checkpointed, run_path, table_path
 from courtside.sources.tables import read_table, scan_appearances
 
 CV_CLASSIFIERS = ("logistic", "gaussian_nb", "random_forest", "boosted_trees")
@@ -81,50 +80,77 @@ def grid_search(spark: SparkSession, data_dir: str, cut=P.TRAINING_CUT,
                     F.coalesce(F.col("best"), F.lit(False)).alias("best")))
 
 
-def choose_rounds(losses: list[float], patience: int = 50) -> tuple[int, bool]:
-    """(best round, settled): the best count seen before ``patience`` rounds
-    without improvement; settled is False if the curve ended first."""
-    best, best_loss = 0, float("inf")
-    for i, loss in enumerate(losses):
-        if loss < best_loss:
-            best, best_loss = i, loss
-        elif i - best >= patience:
-            return best + 1, True
-    return best + 1, False
+def form_model_path(spark: SparkSession, data_dir: str, cut, days: int) -> str:
+    return table_path(spark, "form_models", data_dir, to_utc(cut).isoformat(), str(days))
+
+
+def fit_form_model(spark: SparkSession, rows: DataFrame, cut, days: int,
+                   rounds: int | None = None, **tuning) -> FormModel:
+    """The form-difference model of the decided games in the ``days`` before ``cut``."""
+    pairs = t.assign_folds(FT.difference_pairs_table(rows, cut, days), tuning.get("k", 5))
+    return form_model.fit(staged(spark, t.as_vectors(pairs)), to_utc(cut).isoformat(), f.FORM, rounds, **tuning)
+
+
+def train_form_model(spark: SparkSession, data_dir: str, cut=P.TRAINING_CUT,
+                     days: int = P.LOOKBACK_DAYS, **tuning) -> FormModel:
+    """Tune, fit and store the model of ``cut``; returns the stored copy, loaded again."""
+    path = form_model_path(spark, data_dir, cut, days)
+    fit_form_model(spark, scan_appearances(spark, data_dir), cut, days, **tuning).save(spark, path)
+    return FormModel.load(spark, path)
+
+
+def stored_form_model(spark: SparkSession, data_dir: str, cut=P.TRAINING_CUT,
+                      days: int = P.LOOKBACK_DAYS, rounds: int | None = None) -> FormModel:
+    """The stored model of ``cut``, trained first if there is none yet.
+
+    With ``rounds``, a model of that many trees is fitted for this call instead.
+    """
+    if rounds is not None:
+        return fit_form_model(spark, scan_appearances(spark, data_dir), cut, days, rounds)
+    return (FormModel.load(spark, form_model_path(spark, data_dir, cut, days))
+            or train_form_model(spark, data_dir, cut, days))
 
 
 def tune_boosting_rounds(spark: SparkSession, data_dir: str, cut=P.TRAINING_CUT,
                          days: int = P.LOOKBACK_DAYS, k: int = 5, max_rounds: int = 1000,
                          patience: int = 50, first: int = 100) -> DataFrame:
     """rounds, validation_loss: the boosted-tree count picked by ``k``-fold
-    validation with early stopping, refitted on all rows with that count.
+    validation with early stopping. The model refitted on all rows with that
+    count is stored for the scoring jobs."""
+    about = train_form_model(spark, data_dir, cut, days, k=k, max_rounds=max_rounds,
+                             patience=patience, first=first).about
+    return spark.createDataFrame([(about.rounds, about.validation_loss)],
+                                 "rounds int, validation_loss double")
+
+
+def train_production_model(spark: SparkSession, data_dir: str, cut=P.TRAINING_CUT,
+                           days: int = P.LOOKBACK_DAYS, horizon_days: int = P.HORIZON_DAYS,
+                           **tuning) -> DataFrame:
+    """Train and store the model that the scoring jobs load, and check it on later games.
 
-    Spark's boosting cannot resume a fit, but with a fixed seed the first m
-    trees of a longer fit are the trees of a fit of m rounds. Fits start at
-    ``first`` rounds and double until the stopping rule settles or
-    ``max_rounds`` is reached, and ``evaluateEachIteration`` gives each
-    fold's held-out loss after every round of one fit.
+    One row: cut_date, features, training_rows, rounds, and the number of
+    games of the horizon that had a result, with the accuracy and the area
+    under the ROC curve of the stored copy's "home wins" on them. Games whose
+    difference is all zero are left out. A figure without the games it needs
+    is null.
     """
-    data = dense_training_set(spark, data_dir, cut, days, k)
-    held_out = [r.fold for r in data.groupBy("fold").count().collect()]
-    rounds = min(first, max_rounds)
-    while True:
-        models = E.fold_models(data, "boosted_trees", k, rounds=rounds)
-
-        def curve(fold: int) -> list[float]:
-            held = data.where(F.col("fold") == fold)
-            return list(models[fold].evaluateEachIteration(held))
-
-        with ThreadPoolExecutor(max_workers=E.PARALLEL_FITS) as pool:
-            curves = list(pool.map(curve, sorted(held_out)))
-        mean = [sum(c[i] for c in curves) / len(curves) for i in range(rounds)]
-        chosen, settled = choose_rounds(mean, patience)
-        if settled or rounds >= max_rounds:
-            break
-        rounds = min(rounds * 2, max_rounds)
-    C.make_classifier("boosted_trees", rounds=chosen).fit(data)
-    return spark.createDataFrame([(chosen, float(mean[chosen - 1]))],
-                                 "rounds int, validation_loss double")
+    model = train_form_model(spark, data_dir, cut, days, **tuning)
+    rows = scan_appearances(spark, data_dir)
+    later = g.in_horizon(rows, cut, horizon_days)
+    result = g.distinct_games(later, ("won_by",)).where(F.col("won_by").isin("Home", "Away"))
+    form = f.fixture_form(g.history_window(rows, cut, days), later, g.upcoming_games(rows, cut, horizon_days))
+    games = (f.side_difference(form).where(F.exists("diff", lambda x: x != 0)).join(result, "game_id")
+             .select("diff", (F.col("won_by") == "Home").cast("double").alias("label")))
+    scored = staged(spark, model.score(games, f.FORM).select(
+        "label", "prediction", vector_to_array("probability")[1].alias("p1")))
+    count, labels = scored.agg(F.count("*"), F.countDistinct("label")).first()
+    accuracy, auc = E.accuracy_and_auc(spark, scored).first() if count else (None, None)
+    about = model.about
+    return spark.createDataFrame(
+        [(to_utc(cut).date(), list(about.features), about.training_rows, about.rounds, count, accuracy,
+          auc if labels == 2 else None)],
+        "cut_date date, features array<string>, training_rows long, rounds int, holdout_games long, "
+        "holdout_accuracy double, holdout_auc double")
 
 
 def held_out_scores(spark: SparkSession, data_dir: str, cut=P.TRAINING_CUT,
@@ -167,25 +193,19 @@ def model_roundtrip(spark: SparkSession, data_dir: str, cut=P.TRAINING_CUT,
                          vector_to_array("probability_b")[1].alias("reloaded_probability"))
 
 
-def fit_form_model(spark: SparkSession, rows: DataFrame, cut, days: int,
-                   name: str = "boosted_trees", rounds: int = 100):
-    """The form-difference model fitted on the decided games before ``cut``."""
-    pairs = staged(spark, t.as_vectors(FT.difference_pairs_table(rows, cut, days)))
-    return C.make_classifier(name, rows=pairs.count(), rounds=rounds).fit(pairs)
-
-
-def score_pairs(model, pairs: DataFrame, home: str, away: str) -> DataFrame:
+def score_pairs(model: FormModel, pairs: DataFrame, home: str, away: str) -> DataFrame:
     """Adds game_winner (home for class 1, else away) and probability in percent."""
-    scored = model.transform(t.as_vectors(pairs, "diff", "features"))
+    scored = model.score(pairs, f.FORM)
     return scored.withColumn("game_winner", F.when(F.col("prediction") == 1.0, F.col(home))
                              .otherwise(F.col(away))) \
         .withColumn("probability", F.array_max(vector_to_array("probability")) * 100.0)
 
 
 def predict_matchups(spark: SparkSession, data_dir: str, cut=P.SCORING_CUT,
-                     days: int = P.LOOKBACK_DAYS, name: str = "boosted_trees",
-                     rounds: int = 100) -> DataFrame:
-    """request_id, team_a, team_b, game_winner, probability of requested pairings.
+                     days: int = P.LOOKBACK_DAYS, model_cut=P.TRAINING_CUT,
+                     rounds: int | None = None) -> DataFrame:
+    """request_id, team_a, team_b, game_winner, probability of requested pairings,
+    scored by the stored model of ``model_cut``.
 
     Each name gets its form over the window with its own latest season; an
     unknown or null name gets zeros. Pairings whose difference is all zero
@@ -202,7 +222,7 @@ def predict_matchups(spark: SparkSession, data_dir: str, cut=P.SCORING_CUT,
                      F.zip_with(F.coalesce("_a", t.zeros()), F.coalesce("_b", t.zeros()),
                                 lambda x, y: x - y).alias("diff"))
              .where(F.exists("diff", lambda x: x != 0)))
-    model = fit_form_model(spark, rows, cut, days, name, rounds)
+    model = stored_form_model(spark, data_dir, model_cut, days, rounds)
     return score_pairs(model, pairs, "team_a", "team_b").select(
         "request_id", "team_a", "team_b", "game_winner", "probability")
 

@@ -7,6 +7,8 @@ day's values; the defaults are a fixed replay point for repeatable runs.
 
 TRAINING_CUT = "2021-09-01 00:00:00"
 SCORING_CUT = "2021-10-02 00:00:00"
+REPLAY_FIRST = "2021-08-21 00:00:00"
+BACKTEST_MONTHS = ("2020-10", 12)
 LOOKBACK_DAYS = 365
 HORIZON_DAYS = 92
 RECENT_DAYS = 1000

@@ -1,9 +1,10 @@
-"""Daily prediction and result jobs over the stored prediction records.
+"""Daily prediction and result jobs over one store of prediction records.
 
 ``predict_upcoming`` scores every game in the horizon and stores the records;
 ``reconcile_results`` writes last week's real winners onto stored records;
-``upsert_predictions`` folds the scoring runs into the store. Each writes a
-new copy of the store under the session's store folder and returns it.
+``upsert_predictions`` folds the scoring runs into the store. Jobs that are
+given the same ``store`` build on each other. Without one, a job starts from
+the ``predictions`` table in a store of its own.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions.columns import instant, settled
+from courtside.models.form_model import FormModel
 from courtside.operators import cards as c
 from courtside.operators import features as f
 from courtside.operators import games as g
@@ -19,25 +21,32 @@ from courtside.operators import ingest as i
 from courtside.operators import predictions as p
 from courtside.plans import learning as L
 from courtside.plans import params as P
-from courtside.session import table_path
-from courtside.sources.tables import read_table, scan_appearances
+from courtside.session import run_path, table_path
+from courtside.sources.record_store import RecordStore
+from courtside.sources.tables import PREDICTIONS_SCHEMA, read_table, scan_appearances
 
 
 def stored_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "predictions").select(*p.RECORD)
 
 
-def write_store(spark: SparkSession, records: DataFrame, name: str, *source: str) -> DataFrame:
-    path = table_path(spark, name, *source)
-    records.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*p.RECORD)
+def open_store(spark: SparkSession, path: str) -> RecordStore:
+    """The store of prediction records at ``path``, which all daily jobs share."""
+    return RecordStore(spark, path, PREDICTIONS_SCHEMA)
 
 
-def upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_of_table(spark: SparkSession, data_dir: str) -> RecordStore:
+    """A new store that holds the records of the ``predictions`` table."""
+    store = open_store(spark, run_path(spark, "predictions"))
+    store.upsert(stored_predictions(spark, data_dir))
+    return store
+
+
+def upsert_predictions(spark: SparkSession, data_dir: str, store: RecordStore | None = None) -> DataFrame:
     """The store with each game's latest scoring run replacing its record."""
-    batches = read_table(spark, data_dir, "prediction_batches")
-    merged = p.upsert(stored_predictions(spark, data_dir), p.latest_per_game(batches))
-    return write_store(spark, merged, "predictions_upserted", data_dir)
+    store = store or store_of_table(spark, data_dir)
+    store.upsert(p.latest_per_game(read_table(spark, data_dir, "prediction_batches")))
+    return store.read()
 
 
 def pending_predictions(spark: SparkSession, data_dir: str, now=P.SCORING_CUT,
@@ -53,34 +62,26 @@ def decided_last_week(spark: SparkSession, data_dir: str, now, days: int) -> Dat
                                       & (F.col("event_start") < instant(now))))
 
 
-def reconcile_results(spark: SparkSession, data_dir: str, now=P.SCORING_CUT,
-                      mode: str = "all", days: int = 7) -> DataFrame:
+def reconcile_results(spark: SparkSession, data_dir: str, now=P.SCORING_CUT, mode: str = "all",
+                      days: int = 7, store: RecordStore | None = None) -> DataFrame:
     """The store with real winners and verdicts of last week's games patched in."""
-    stored = stored_predictions(spark, data_dir)
-    pending = p.pending_predictions(stored, now, mode, days)
+    store = store or store_of_table(spark, data_dir)
+    pending = p.pending_predictions(store.read(), now, mode, days)
     games = decided_last_week(spark, data_dir, now, days)
     winners = p.winners_for_games(games, pending, p.week_back_midnight(now, days), now)
-    patched = p.patch_predictions(stored, p.grade_predictions(pending, winners))
-    return write_store(spark, patched, "predictions_reconciled", data_dir, str(now), mode)
+    store.patch(p.grade_predictions(pending, winners))
+    return store.read()
 
 
-def score_games(spark: SparkSession, rows: DataFrame, game_rows: DataFrame, games: DataFrame,
-                cut, status_at, days: int, rounds: int) -> DataFrame:
-    """Prediction records of ``games`` (one row per game, from ``game_rows``).
+def score_with(model: FormModel, window: DataFrame, game_rows: DataFrame, games: DataFrame,
+               status_at) -> DataFrame:
+    """Records of ``games`` (one row per game, from ``game_rows``) scored by ``model``.
 
-    Form comes from the look-back window before ``cut`` and the model is
-    fitted on the decided games of that window; each game's own roster gives
-    its ranking. A game starting at or after ``status_at`` is not played yet,
-    an earlier one carries its real winner and verdict. Games whose
-    difference is all zero are not scored.
+    Form comes from ``window``; each game's own roster gives its ranking. A
+    game starting at or after ``status_at`` is not played yet, an earlier one
+    carries its real winner and verdict. Games whose difference is all zero
+    are not scored.
     """
-    model = L.fit_form_model(spark, rows, cut, days, rounds=rounds)
-    return score_with(model, g.history_window(rows, cut, days), game_rows, games, status_at)
-
-
-def score_with(model, window: DataFrame, game_rows: DataFrame, games: DataFrame,
-               status_at) -> DataFrame:
-    """Records of ``games`` scored by a fitted form model over ``window``."""
     diff = f.side_difference(f.fixture_form(window, game_rows, games)) \
         .where(F.exists("diff", lambda x: x != 0))
     fixtures = games.select("game_id", F.col("home_team").alias("team_a"),
@@ -111,27 +112,27 @@ def with_rosters(scored: DataFrame, game_rows: DataFrame) -> DataFrame:
                         else F.col(x) for x in p.RECORD])
 
 
-def scored_fixtures(spark: SparkSession, rows: DataFrame, now, days: int, horizon_days: int,
-                    rounds: int) -> DataFrame:
+def scored_fixtures(spark: SparkSession, data_dir: str, now, days: int, horizon_days: int,
+                    model_cut, rounds: int | None) -> DataFrame:
     """Prediction records of every upcoming game with a non-zero difference."""
-    return score_games(spark, rows, g.in_horizon(rows, now, horizon_days),
-                       g.upcoming_games(rows, now, horizon_days), now, now, days, rounds)
+    rows = scan_appearances(spark, data_dir)
+    return score_with(L.stored_form_model(spark, data_dir, model_cut, days, rounds),
+                      g.history_window(rows, now, days), g.in_horizon(rows, now, horizon_days),
+                      g.upcoming_games(rows, now, horizon_days), now)
 
 
 def predict_upcoming(spark: SparkSession, data_dir: str, now=P.SCORING_CUT,
                      days: int = P.LOOKBACK_DAYS, horizon_days: int = P.HORIZON_DAYS,
-                     rounds: int = 100) -> DataFrame:
-    """Scores every game of the horizon and stores the records over the old ones.
+                     model_cut=P.TRAINING_CUT, rounds: int | None = None,
+                     store: RecordStore | None = None) -> DataFrame:
+    """Scores every game of the horizon with the stored model of ``model_cut``
+    and stores the records over the old ones.
 
-    Returns the new records; the merged store is written beside them.
+    Returns the new records. Later jobs given the same ``store`` see them.
     """
-    rows = scan_appearances(spark, data_dir)
-    fresh_path = table_path(spark, "predictions_fresh", data_dir, str(now))
-    scored_fixtures(spark, rows, now, days, horizon_days, rounds) \
-        .write.mode("overwrite").parquet(fresh_path)
-    fresh = spark.read.parquet(fresh_path).select(*p.RECORD)
-    write_store(spark, p.upsert(stored_predictions(spark, data_dir), fresh),
-                "predictions_store", data_dir, str(now))
+    store = store or store_of_table(spark, data_dir)
+    fresh = L.staged(spark, scored_fixtures(spark, data_dir, now, days, horizon_days, model_cut, rounds))
+    store.upsert(fresh)
     return fresh
 
 
@@ -145,15 +146,14 @@ def prediction_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_records(spark: SparkSession, data_dir: str, now=P.SCORING_CUT,
                        days: int = P.LOOKBACK_DAYS, horizon_days: int = P.HORIZON_DAYS,
-                       rounds: int = 100) -> DataFrame:
+                       model_cut=P.TRAINING_CUT, rounds: int | None = None) -> DataFrame:
     """The 13-field records of every game of the horizon, not stored."""
-    return scored_fixtures(spark, scan_appearances(spark, data_dir), now, days, horizon_days,
-                           rounds)
+    return scored_fixtures(spark, data_dir, now, days, horizon_days, model_cut, rounds)
 
 
 def winner_and_confidence(spark: SparkSession, data_dir: str, now=P.SCORING_CUT,
                           days: int = P.LOOKBACK_DAYS, horizon_days: int = P.HORIZON_DAYS,
-                          rounds: int = 100) -> DataFrame:
+                          model_cut=P.TRAINING_CUT, rounds: int | None = None) -> DataFrame:
     """game_id, team_a, team_b, game_winner, probability of each upcoming game:
     class 1 picks the home side, and the confidence is the larger class
     probability in percent."""
@@ -164,16 +164,16 @@ def winner_and_confidence(spark: SparkSession, data_dir: str, now=P.SCORING_CUT,
     diff = f.side_difference(form).where(F.exists("diff", lambda x: x != 0))
     pairs = diff.join(upcoming.select("game_id", F.col("home_team").alias("team_a"),
                                       F.col("away_team").alias("team_b")), "game_id")
-    model = L.fit_form_model(spark, rows, now, days, rounds=rounds)
+    model = L.stored_form_model(spark, data_dir, model_cut, days, rounds)
     return L.score_pairs(model, pairs, "team_a", "team_b").select(
         "game_id", "team_a", "team_b", "game_winner", "probability")
 
 
 def predict_tournament(spark: SparkSession, data_dir: str, event_name: str = P.SEARCH_EVENT,
                        day=P.SEARCH_DAY, now=P.SCORING_CUT, days: int = P.LOOKBACK_DAYS,
-                       rounds: int = 100) -> DataFrame:
+                       rounds: int | None = None) -> DataFrame:
     """The 13-field records of every game of one tournament name starting on
-    one day, with form from the window before the tournament's day.
+    one day, with form and model from the window before the tournament's day.
 
     Games already played when the job runs (``now``) carry their real winner
     and verdict, so a past tournament is a backtest of the model.
@@ -182,17 +182,19 @@ def predict_tournament(spark: SparkSession, data_dir: str, event_name: str = P.S
     game_rows = g.on_day(rows, day).where(F.col("event_name") == event_name)
     games = g.distinct_games(game_rows, ("event_start", "event_name", "home_team", "away_team"))
     cut = g.day_bounds(day)[0]
-    return score_games(spark, rows, game_rows, games, cut, now, days, rounds)
+    return score_with(L.stored_form_model(spark, data_dir, cut, days, rounds),
+                      g.history_window(rows, cut, days), game_rows, games, now)
 
 
 def train_and_backtest(spark: SparkSession, data_dir: str, cut=P.TRAINING_CUT,
                        now=P.SCORING_CUT, days: int = P.LOOKBACK_DAYS,
-                       horizon_days: int = P.HORIZON_DAYS, rounds: int = 100) -> DataFrame:
+                       horizon_days: int = P.HORIZON_DAYS, rounds: int | None = None) -> DataFrame:
     """Records of the games after ``cut`` within the horizon, from a model and
     form fitted before ``cut``; games played before ``now`` are graded."""
     rows = scan_appearances(spark, data_dir)
-    return score_games(spark, rows, g.in_horizon(rows, cut, horizon_days),
-                       g.upcoming_games(rows, cut, horizon_days), cut, now, days, rounds)
+    return score_with(L.stored_form_model(spark, data_dir, cut, days, rounds),
+                      g.history_window(rows, cut, days), g.in_horizon(rows, cut, horizon_days),
+                      g.upcoming_games(rows, cut, horizon_days), now)
 
 
 def prediction_status(spark: SparkSession, data_dir: str, now=P.SCORING_CUT) -> DataFrame:
@@ -200,8 +202,8 @@ def prediction_status(spark: SparkSession, data_dir: str, now=P.SCORING_CUT) ->
     stored picks as of ``now``: a game not started yet is not played and has
     no verdict; a started one carries its winner, and no winner is a miss."""
     picks = stored_predictions(spark, data_dir).select("game_id", "game_date", "game_winner")
-    facts = g.distinct_games(scan_appearances(spark, data_dir, ["game_id", "winner"]),
-                             ("winner",))
+    played = scan_appearances(spark, data_dir, ["game_id", "winner"]).join(picks, "game_id", "left_semi")
+    facts = g.distinct_games(played, ("winner",))
     return p.prediction_status(picks.join(facts, "game_id", "left"), now).select(
         "game_id", "game_date", "game_winner", "actual_winner", "prediction_correct")
 
@@ -223,17 +225,17 @@ def grade_predictions(spark: SparkSession, data_dir: str, now=P.SCORING_CUT,
                                ignore_case)
 
 
-def patch_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def patch_predictions(spark: SparkSession, data_dir: str, store: RecordStore | None = None) -> DataFrame:
     """The store with every game that the result feed decides regraded.
 
     Only ``actual_winner`` and ``prediction_correct`` change, from each game's
     latest decided feed row, compared without case; games missing from the
     store are not added.
     """
-    stored = stored_predictions(spark, data_dir)
+    store = store or store_of_table(spark, data_dir)
     latest = i.latest_results(i.parse_feed(read_table(spark, data_dir, "result_feed")))
-    patch = p.grade_predictions(stored, latest.select("game_id", "winner"))
-    return p.patch_predictions(stored, patch)
+    store.patch(p.grade_predictions(store.read(), latest.select("game_id", "winner")))
+    return store.read()
 
 
 def scan_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from table_folders import data_dir
 from courtside.models import classifiers as C
 from courtside.models import evaluation as E
+from courtside.models.form_model import FormModel, choose_rounds
 from courtside.operators import training as t
 from courtside.plans import learning as L
 from courtside.sources.tables import scan_appearances
@@ -56,9 +57,9 @@ def test_grid_points_with_equal_c_agree_and_one_is_best(spark):
 
 def test_choose_rounds_stops_after_patience():
     curve = [5, 4, 3, 3.5, 3.2, 3.1, 3.05, 3.01]
-    assert L.choose_rounds(curve, patience=3) == (3, True)
-    assert L.choose_rounds(curve, patience=10) == (3, False)
-    assert L.choose_rounds([3, 2, 1], patience=2) == (3, False)
+    assert choose_rounds(curve, patience=3) == (3, True)
+    assert choose_rounds(curve, patience=10) == (3, False)
+    assert choose_rounds([3, 2, 1], patience=2) == (3, False)
 
 
 def test_tuned_rounds_are_the_best_count_searched(spark):
