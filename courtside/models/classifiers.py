@@ -49,7 +49,7 @@ def make_classifier(name: str, rows: int = 1, dim: int | None = None, rounds: in
     if name == "linear_svm":
         return LinearSVC(regParam=per_row(c, rows), maxIter=50, standardization=False)
     if name == "logistic":
-        return LogisticRegression(regParam=per_row(c, rows), elasticNetParam=0.0, maxIter=50,
+        return LogisticRegression(regParam=per_row(c, rows), elasticNetParam=0.0, maxIter=1000,
                                   standardization=False)
     if name == "multinomial_nb":
         return NaiveBayes(modelType="multinomial", smoothing=1.0)

@@ -5,13 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import numpy as np
 import pytest
-from pyspark.ml.classification import LinearSVC
+from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from table_folders import data_dir
 from courtside.models import calibration as K
+from courtside.models import squared_hinge
 from courtside.operators import games as g
 from courtside.operators import predictions as p
 from courtside.plans import classifiers as CL
@@ -48,12 +50,47 @@ def test_dense_jobs_split_the_whole_training_set(spark):
     assert r.train_rows + r.test_rows == data.count()
 
 
-def test_platt_probabilities_rise_with_the_margin(spark):
-    rows = [(Vectors.dense([x]), 1.0 if x + 0.3 * ((i * 7) % 5 - 2) > 0 else 0.0)
+def noisy_line(spark):
+    rows = [(Vectors.dense([x, (i % 3) - 1.0]), 1.0 if x + 0.3 * ((i * 7) % 5 - 2) > 0 else 0.0, i % 5)
             for i, x in enumerate(v / 10.0 for v in range(-40, 41))]
-    data = spark.createDataFrame(rows, ["features", "label"])
-    model = K.fit_calibrated(LinearSVC(regParam=0.01), data, data)
-    scored = sorted((r.features[0], r.probability[1]) for r in model.transform(data).collect())
+    return spark.createDataFrame(rows, ["features", "label", "calibration_fold"])
+
+
+def test_squared_hinge_fit_is_at_the_minimum(spark):
+    data = noisy_line(spark)
+    for c in (0.1, 1.0, 50.0):
+        model = squared_hinge.fit(data, c)
+        weights = np.array([*model.weights, model.intercept])
+        rows = data.collect()
+        x = np.array([[*row.features, 1.0] for row in rows])
+        y = np.array([2 * row.label - 1 for row in rows])
+        gradient = weights - 2 * c * ((y * np.maximum(1 - y * (x @ weights), 0)) @ x)
+        assert np.abs(gradient).max() < 1e-5 * c * len(rows)
+        margins = [row.rawPrediction[1] for row in model.transform(data).collect()]
+        assert margins == pytest.approx(list(x @ weights))
+    with pytest.raises(RuntimeError):
+        squared_hinge.fit(data, 1.0, most_steps=1)
+
+
+def test_calibrated_probability_is_the_mean_of_five_separate_fits(spark):
+    data = noisy_line(spark)
+    model = K.fit_calibrated(lambda rows: squared_hinge.fit(rows, 1.0), data)
+    want = np.zeros(data.count())
+    for fold in range(5):
+        svm = squared_hinge.fit(data.where(F.col("calibration_fold") != fold), 1.0)
+        platt = LogisticRegression(featuresCol="margin", maxIter=1000).fit(
+            K.margins(svm, data.where(F.col("calibration_fold") == fold)))
+        want += [row.probability[1] / 5 for row in platt.transform(K.margins(svm, data)).collect()]
+    scored = model.transform(data).collect()
+    assert [row.probability[1] for row in scored] == pytest.approx(list(want), abs=1e-6)
+    assert all((row.probability[1] > 0.5) == (row.prediction == 1.0) for row in scored)
+
+
+def test_platt_probabilities_rise_with_the_margin(spark):
+    data = noisy_line(spark)
+    model = K.fit_calibrated(lambda rows: LinearSVC(regParam=0.01, maxIter=20).fit(rows), data)
+    scored = sorted((r.features[0], r.probability[1]) for r in model.transform(data)
+                    .collect() if r.features[1] == 0)
     probs = [q for _, q in scored]
     assert all(0.0 <= q <= 1.0 for q in probs)
     assert probs == sorted(probs) and probs[0] < 0.5 < probs[-1]
