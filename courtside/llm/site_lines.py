@@ -4,16 +4,17 @@ A line's frequency is the share of its host's pages that contain it. Lines above
 a ratio are template text (navigation, licences, footers) and are dropped from
 every page of that host; the same line stays on hosts where it is rare.
 
-Lines are compared without the white space around them, and blank lines always
-stay. A null text stays null and counts as a page without lines. Pages with a null
-host form one host of their own. A line on fewer than ``min_pages`` different pages of
-a host always stays, so small hosts keep their text. Other columns may have any name.
-
-The lines of a document with many copies are as common as template text, but they stand
-on pages that are alike. Pages are told apart by the smallest hash of three words in a
-row, which most edits leave as it is, and a line has to be common among different pages.
-A page that would still lose most of its characters is a copy, or has no text of its
-own, and stays whole: which copy to keep is for near-duplicate removal to decide.
+The lines of a document with many copies are as common as template text, but they stand on
+pages that hold little else. A common line therefore goes only if at least ``min_pages`` of
+its pages have text of their own, in lines that are not common: ``OWN_SHARE`` of their
+characters or more. Exact and slightly edited copies keep their text, and so do templates
+whose pages all have less text of their own than that. Once a line goes, it goes from all
+pages of the host, which may leave a page without any own text empty.
+
+Lines are compared without the white space around them, and blank lines always stay. A null
+text stays null and counts as a page without lines. Pages with a null host form one host of
+their own. A line on fewer than ``min_pages`` pages of a host stays, so small hosts keep their
+text. Repeated rows count as pages. An empty table gives no rows. Other columns may have any name.
 """
 
 from __future__ import annotations
@@ -21,13 +22,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.columns import WHITE_SPACE, whole_rows, words
+from courtside.llm.columns import WHITE_SPACE, whole_rows
+from courtside.session import checkpointed
 
 #: Share of a host's pages above which a line is boilerplate.
 MAX_RATIO = 0.005
 MIN_PAGES = 5
-#: Different pages among those with a line, as a share, up to which they are copies.
-COPIES_RATIO = 0.2
+#: Share of a page's characters in lines of its own from which it can tell of template text.
+OWN_SHARE = 0.3
+#: Lines of all hosts up to which their table is sent to every executor, at 8 bytes each.
+SENT_LINES = 2_000_000
+#: Parts into which hosts are split where the table is larger.
+HOST_PARTS = 64
 
 
 def _key(line: Column) -> Column:
@@ -38,46 +44,63 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def _likeness(hashes: Column) -> Column:
-    """A number that a page, given by its words' hashes, shares with most of its near copies."""
-    triples = hashes
-    for start in (2, 3):
-        triples = F.zip_with(triples, F.slice(hashes, start, F.size(hashes)),
-                             lambda before, word: F.xxhash64(before, word))
-    return F.array_min(F.slice(triples, 1, F.greatest(F.size(hashes) - 2, F.lit(1))))
+def _filled(text: Column) -> Column:
+    return F.filter(_lines(text), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
 
 
-def boilerplate(pages: DataFrame, host: str, text: str, max_ratio: float = MAX_RATIO,
-                min_pages: int = MIN_PAGES) -> DataFrame:
-    """Per host, the keys of its boilerplate lines: ``host``, ``dropped``.
+def _with_lines(pages: DataFrame, lines: DataFrame) -> DataFrame:
+    """``pages`` with the array ``keys`` of their host's lines, or null.
 
-    A page has only so many lines, so a host has at most its mean number of lines
-    per page, divided by ``max_ratio``, of these.
+    The table of lines is finished first. Where it is too large to send around, each host's
+    pages are dealt over many tasks, so a large host is no task's burden.
     """
-    filled = F.filter(_lines(F.col(text)), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
-    hashed = pages.select(F.col(host).alias("host"), F.array_distinct(F.transform(filled, _key)).alias("keys"),
-                          F.transform(words(F.col(text)), lambda word: F.xxhash64(word)).alias("hashes"))
-    keys = hashed.select("host", "keys", _likeness(F.col("hashes")).alias("likeness"))
-    totals = pages.groupBy(F.col(host).alias("host")).agg(F.count("*").alias("pages"))
-    common = (keys.select("host", "likeness", F.explode("keys").alias("key"))
-              .groupBy("host", "key", "likeness").agg(F.count("*").alias("alike"))
-              .groupBy("host", "key").agg(F.sum("alike").alias("containing"), F.count("*").alias("different"))
-              .where((F.col("different") >= min_pages)
-                     & (F.col("different") > COPIES_RATIO * F.col("containing"))))
-    return (common.alias("c").join(totals.alias("t"), F.col("c.host").eqNullSafe(F.col("t.host")))
-            .where(F.col("containing") > max_ratio * F.col("pages"))
-            .groupBy("c.host").agg(F.collect_list("key").alias("dropped")))
+    lines = checkpointed(pages.sparkSession, lines.groupBy("host").agg(F.collect_list("key").alias("keys")))
+    same_host = F.col("page_host").eqNullSafe(F.col("host"))
+    if (lines.agg(F.sum(F.size("keys"))).first()[0] or 0) <= SENT_LINES:
+        return pages.join(F.broadcast(lines), same_host, "left").drop("host")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)))
+    dealt = pages.withColumn("page_part", F.pmod(F.xxhash64("text"), F.lit(HOST_PARTS)))
+    return (dealt.join(lines.withColumn("part", parts), same_host & (F.col("page_part") == F.col("part")), "left")
+            .drop("host", "part", "page_part"))
+
+
+def boilerplate(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
+    """Per host, the keys of its boilerplate lines: ``host``, ``key``.
+
+    ``pages`` has ``page_host`` and ``text``. A page has only so many lines, so a host has at
+    most its mean number of lines per page, divided by ``max_ratio``, of these.
+    """
+    keys = F.array_distinct(F.transform(_filled(F.col("text")), _key))
+    totals = pages.groupBy("page_host").agg(F.count("*").alias("pages"))
+    common = (pages.select(F.col("page_host").alias("host"), F.explode(keys).alias("key"))
+              .groupBy("host", "key").agg(F.count("*").alias("containing")).where(F.col("containing") >= min_pages)
+              .join(totals, F.col("host").eqNullSafe(F.col("page_host")))
+              .where(F.col("containing") > max_ratio * F.col("pages")).select("host", "key"))
+    marked = _with_lines(pages, common).where("keys is not null").select("page_host", F.transform(
+        _filled(F.col("text")), lambda line: F.struct(
+            _key(line).alias("key"), F.length(line).alias("size"),
+            F.array_contains("keys", _key(line)).alias("common"))).alias("lines"))
+
+    def size(lines: Column) -> Column:
+        return F.aggregate(lines, F.lit(0), lambda total, line: total + line["size"])
+
+    shared = F.filter("lines", lambda line: line["common"])
+    telling = size(F.col("lines")) - size(shared) >= OWN_SHARE * size(F.col("lines"))
+    return (marked.where(telling).select(F.col("page_host").alias("host"), F.explode(
+        F.array_distinct(F.transform(shared, lambda line: line["key"]))).alias("key"))
+        .groupBy("host", "key").agg(F.count("*").alias("different"))
+        .where(F.col("different") >= min_pages).select("host", "key"))
 
 
 def drop_boilerplate(pages: DataFrame, host: str = "source", text: str = "text",
                      max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """Each page as a struct ``row`` with ``cleaned`` text and ``n_dropped`` lines."""
-    dropped = boilerplate(pages, host, text, max_ratio, min_pages)
+    texts = pages.select(F.col(host).alias("page_host"), F.col(text).alias("text"))
     rows = whole_rows(pages, F.col(host).alias("page_host"), F.col(text).alias("text"))
-    joined = rows.join(dropped, F.col("page_host").eqNullSafe(F.col("host")), "left")
-    kept = F.filter(_lines(F.col("text")), lambda line: ~F.array_contains("dropped", _key(line)))
-    own = 2 * F.length(F.array_join("kept", "")) >= F.length(F.translate("text", "\n", ""))
-    return (joined.select("row", "text", F.when(F.col("dropped").isNotNull(), kept).alias("kept"))
-            .select("row", F.when(own, F.array_join("kept", "\n")).otherwise(F.col("text")).alias("cleaned"),
-                    F.when(own, F.size(_lines(F.col("text"))) - F.size("kept")).otherwise(F.lit(0))
-                    .cast("long").alias("n_dropped")))
+    joined = _with_lines(rows, boilerplate(texts, max_ratio, min_pages))
+    lines = _lines(F.col("text"))
+    kept = F.filter(lines, lambda line: ~F.array_contains("keys", _key(line)))
+    return joined.select("row", "text", F.when(F.col("keys").isNotNull(), kept).alias("kept")).select(
+        "row", F.when(F.col("kept").isNull(), F.col("text")).otherwise(F.array_join("kept", "\n")).alias("cleaned"),
+        F.when(F.col("kept").isNull(), F.lit(0)).otherwise(F.size(lines) - F.size("kept"))
+        .cast("long").alias("n_dropped"))
