@@ -19,24 +19,26 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.llm.blocks import text_blocks, texts
-from courtside.llm.training_rows import bounded_sample, held_out
+from courtside.llm.training_rows import held_out
 
 UNKNOWN = "und"
-#: Labelled documents that the piece probabilities are fitted on, at most.
-SAMPLE_LIMIT = 3_000
+#: Labelled documents of each language that its piece probabilities are fitted on, at most.
+SAMPLE_LIMIT = 1_000
 ITERATIONS = 3
 #: Longest piece used, in characters with the mark that opens a word.
-MAX_PIECE = 10
+MAX_PIECE = 16
 MARK = "▁"
 #: Log probability of a character that no piece covers.
 UNSEEN = -16.0
 BLOCK_BYTES = 4_000_000
 
-_WORD = re.compile(r"[^\W\d_]+")
+#: Characters such as fractions and Roman numerals, which count as parts of words but are no letters.
+_NUMBER_SIGNS = "".join(filter(lambda sign: sign.isalnum() and not sign.isalpha(), map(chr, range(0x110000))))
+_WORD = re.compile(rf"[^\W_{_NUMBER_SIGNS}]+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -149,10 +151,14 @@ def fit_pieces(words: Sequence[str], counts: np.ndarray, index: PieceIndex, size
 def fit(documents: DataFrame, pieces: Sequence[str], limit: int = SAMPLE_LIMIT) -> tuple[list[str], np.ndarray]:
     """Languages, and the log probability of each piece in each of them.
 
-    Fitted on up to ``limit`` documents that are not held out, one task per language.
+    Fitted on up to ``limit`` documents of each language that are not held out, chosen by a
+    hash of their id, with one task per language.
     """
-    chosen = bounded_sample(documents.where("lang is not null").select("doc_id", "lang"), limit)
-    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = (documents.where("lang is not null and doc_id is not null").where(~held_out()).select("doc_id", "lang")
+              .distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= limit)
+              .select("doc_id", "lang"))
+    sample = documents.select("doc_id", "text", "lang").join(chosen, ["doc_id", "lang"])
 
     def learn(group: pd.DataFrame) -> pd.DataFrame:
         counted = pd.Series([MARK + word for text in group["text"] if text

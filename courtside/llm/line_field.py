@@ -141,7 +141,7 @@ def fit(documents: DataFrame, labels: DataFrame, limit: int = SAMPLE_LIMIT) -> F
             field = fit_field([text or "" for text in table["text"].to_pylist()], table["quality"].to_pylist())
             yield pa.record_batch({"weights": [field.weights.ravel()], "moves": [field.moves.ravel()]})
 
-    fitted = (sample.select("doc_id", "text", "quality").coalesce(1).sortWithinPartitions("doc_id", "text")
+    fitted = (sample.select("doc_id", "text", "quality").repartition(1).sortWithinPartitions("doc_id", "text")
               .mapInArrow(learn, "weights array<double>, moves array<double>").first())
     if fitted is None:
         return Field(np.zeros((3 * _MEASURES + 1, 2)), np.zeros((2, 2)))

@@ -122,21 +122,16 @@ def _repeated_words() -> Column:
     """Words inside the elements of ``windows`` that occur twice or more.
 
     Most texts repeat no window, which a count of the distinct ones shows. In the
-    others each hash gives its upper bits up for the window's place, and sorting
-    brings equal ones together.
+    others sorting brings equal ones together, each with its place in the text.
     """
     windows = F.col("windows")
-    bits = F.ceil(F.log2(F.size(windows) + 1)).cast("int")
-    places = F.call_function("shiftleft", F.lit(1).cast("bigint"), bits)
-    ordered = F.sort_array(F.transform(windows, lambda hash, at: (
-        F.call_function("shiftleft", hash, bits) + at)))
+    ordered = F.sort_array(F.transform(windows, lambda hash, at: F.struct(hash.alias("hash"), at.alias("at"))))
     starts = F.transform(F.array(ordered), lambda window: F.transform(
         F.array(F.filter(F.sequence(F.lit(0), F.size(windows) - 2), lambda i: (
-            F.call_function("shiftright", window[i], bits)
-            == F.call_function("shiftright", window[i + 1], bits)))),
+            window[i]["hash"] == window[i + 1]["hash"]))),
         lambda same: F.array_sort(F.array_distinct(F.concat(
-            F.transform(same, lambda i: F.pmod(window[i], places)),
-            F.transform(same, lambda i: F.pmod(window[i + 1], places)))))))[0][0]
+            F.transform(same, lambda i: window[i]["at"].cast("bigint")),
+            F.transform(same, lambda i: window[i + 1]["at"].cast("bigint")))))))[0][0]
     # A window adds its three words, less those shared with the one before.
     counted = F.aggregate(
         starts, F.struct(F.lit(0).cast("bigint").alias("words"),

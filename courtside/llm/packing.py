@@ -89,25 +89,24 @@ class SumIndex:
                 self._change(length, -1, self.single)
                 self.single[length] = False
 
-    def _pair(self, total: int) -> Pattern | None:
-        """The available pair with this sum that can be used most often."""
+    def _pairs(self, total: int) -> Iterator[Pattern]:
+        """The available pairs with this sum, first those that can be used most often."""
         if total < 2 or not self.pairs[total]:
-            return None
+            return
         low = np.arange(1, total // 2 + 1)
         often = np.minimum(self.counts[low], self.counts[total - low])
-        best = int(np.argmax(often))
-        return (total - int(low[best]), int(low[best])) if often[best] else None
+        for place in np.argsort(-often, kind="stable")[:np.count_nonzero(often)].tolist():
+            yield total - place - 1, place + 1
 
     def fillings(self, gap: int) -> Iterator[Pattern]:
         """One, two and three lengths that add up to ``gap``, if there are any."""
         if self.single[gap]:
             yield (gap,)
-        if pair := self._pair(gap):
-            yield pair
+        yield from self._pairs(gap)
         firsts = np.arange(gap - 2, 0, -1)
-        for first in firsts[self.single[firsts] & (self.pairs[gap - firsts] > 0)][:8]:
-            if pair := self._pair(gap - int(first)):
-                yield (int(first), *pair)
+        for first in firsts[self.single[firsts] & (self.pairs[gap - firsts] > 0)].tolist():
+            for pair in self._pairs(gap - first):
+                yield (first, *pair)
 
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int = CAPACITY) -> list[tuple[Pattern, int]]:
@@ -195,10 +194,10 @@ def pack(cut: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             names = batch.schema.names[:-1]
             yield pa.record_batch([*map(batch.column, names), *places], [*names, "sequence_id", "offset"])
 
-    kept = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    kept = ["doc_id", F.col("piece").cast("int"), "start", "length", "ids_crc32"]
     kind = cut.schema["doc_id"].dataType.simpleString()
     return (cut.join(before, ["part", "length"]).select(*kept, (F.col("before") + F.col("place")).alias("rank"))
-            .mapInArrow(run, f"doc_id {kind}, piece long, start long, length long, ids_crc32 long, "
+            .mapInArrow(run, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, "
                              "sequence_id long, offset long"))
 
 

@@ -126,7 +126,7 @@ def fit(documents: DataFrame, labels: DataFrame, limit: int = SAMPLE_LIMIT) -> M
             yield pa.record_batch({"slots": [used], "weights": [model.weights[used]],
                                    "thresholds": [model.thresholds]})
 
-    fitted = (sample.select("doc_id", "text", "toxic").coalesce(1)
+    fitted = (sample.select("doc_id", "text", "toxic").repartition(1)
               .mapInArrow(learn, "slots array<bigint>, weights array<double>, thresholds array<double>").first())
     weights = np.zeros(SLOTS)
     if fitted is None:

@@ -131,16 +131,19 @@ def _beside_next(documents: DataFrame) -> DataFrame:
     splitter = Bucketizer(splits=[float("-inf"), *sorted(set(cuts or [0.0])), float("inf")],
                           inputCol="key", outputCol="range", handleInvalid="keep")
     ranged = splitter.transform(keyed)
-    firsts = ranged.groupBy("range").agg(F.min("key").alias("key")).orderBy("range").collect()
-    before = [(row["key"], firsts[at - 1]["range"]) for at, row in enumerate(firsts)]
-    borders = F.broadcast(documents.sparkSession.createDataFrame(before, "key double, before double"))
+    # Ranges go by doubles, which large ids share; the order within them goes by the ids themselves.
+    first = F.min(F.struct(F.col("doc_id").isNotNull(), "doc_id"))["doc_id"]
+    firsts = ranged.groupBy("range").agg(first.alias("doc_id")).orderBy("range").collect()
+    before = [(row["doc_id"], firsts[at - 1]["range"]) for at, row in enumerate(firsts)]
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    borders = F.broadcast(documents.sparkSession.createDataFrame(before, f"first_id {kind}, before double"))
     copies = F.when(F.col("before").isNull(), F.array(F.struct("range", F.lit(0).alias("border")))).otherwise(
         F.array(F.struct("range", F.lit(0).alias("border")),
                 F.struct(F.col("before").alias("range"), F.lit(1).alias("border"))))
-    return (ranged.join(borders, "key", "left")
-            .select("doc_id", "text", "key", F.explode(copies).alias("at")).select("doc_id", "text", "key", "at.*")
+    return (ranged.join(borders, F.col("doc_id").eqNullSafe(F.col("first_id")), "left")
+            .select("doc_id", "text", F.explode(copies).alias("at")).select("doc_id", "text", "at.*")
             .repartitionByRange(max(1, len(firsts)), "range")
-            .sortWithinPartitions("range", "border", "key", "text")
+            .sortWithinPartitions("range", "border", "doc_id", "text")
             .select("doc_id", "text", "range", "border"))
 
 
