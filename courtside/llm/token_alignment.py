@@ -34,11 +34,14 @@ from courtside.llm.pair_index_bpe import byte_symbols
 from courtside.session import checkpointed, run_path
 
 #: Stretches whose alignment a task keeps, and the most copied texts that are joined by themselves.
-KEPT_STRETCHES, COPIED_TEXTS = 200_000, 1_000
+KEPT_STRETCHES, COPIED_TEXTS = 100_000, 1_000
 #: A text is cut at these spaces.
 _BETWEEN = re.compile(r"(?<=\S) (?=\S)")
-#: Stretches that the tokenizers get at a time, joined by the spaces that were between them.
-JOINED = 500
+#: Stretches in a text for the tokenizers, joined by the spaces that were between them, and how
+#: many such texts they get at a time.
+JOINED, JOINED_AT_ONCE = 500, 20
+#: Bytes of text whose alignment is a row.
+BLOCK_BYTES = 4_000_000
 #: Numbers of A and B tokens and of groups, the groups as text, and the links. A link is its A
 #: id times 2 ** 32 plus its B id.
 Aligned = tuple[int, int, int, str, np.ndarray]
@@ -81,10 +84,11 @@ class Aligner:
         parts = [plain[start:start + JOINED] for start in range(0, len(plain), JOINED)] + odd
         found: list[Aligned | None] = [None] * len(stretches)
         while parts:
-            joined = [" ".join([stretches[at] for at in part]) for part in parts]
+            now, parts = parts[:JOINED_AT_ONCE], parts[JOINED_AT_ONCE:]
+            joined = [" ".join([stretches[at] for at in part]) for part in now]
             a_parts = self._a.encode_batch_fast([f" {text}" for text in joined], add_special_tokens=False)
             b_parts, failed = self._b.encode(joined, num_threads=1), []
-            for part, text, encoded, b_ids in zip(parts, joined, a_parts, b_parts):
+            for part, text, encoded, b_ids in zip(now, joined, a_parts, b_parts):
                 a_ids, whole = encoded.ids, f" {text}".encode()
                 if (b"".join(map(self._a_bytes.__getitem__, a_ids)) == whole
                         == b"".join(map(self._b_bytes.__getitem__, b_ids))):
@@ -94,7 +98,7 @@ class Aligner:
                 elif len(part) > 1:
                     middle = len(part) // 2
                     failed += [part[:middle], part[middle:]]
-            parts = failed
+            parts = failed + parts
         return found
 
     def _linked(self, a_ids: np.ndarray, b_ids: np.ndarray, ends: np.ndarray) -> Iterator[Aligned]:
@@ -142,7 +146,7 @@ def _aligned_blocks(distinct: DataFrame, byte_level: str | os.PathLike, pieces:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, known = Aligner(*files.value), {}
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, limit=BLOCK_BYTES):
             places = _Places()
             cut = [[*map(places.__getitem__, _BETWEEN.split(text))] if text else [] for text in texts(block)]
             if len(known) > KEPT_STRETCHES:
