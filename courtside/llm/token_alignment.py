@@ -34,14 +34,14 @@ from courtside.llm.pair_index_bpe import byte_symbols
 from courtside.session import checkpointed, run_path
 
 #: Stretches whose alignment a task keeps, and the most copied texts that are joined by themselves.
-KEPT_STRETCHES, COPIED_TEXTS = 100_000, 1_000
+KEPT_STRETCHES, COPIED_TEXTS = 50_000, 1_000
 #: A text is cut at these spaces.
 _BETWEEN = re.compile(r"(?<=\S) (?=\S)")
 #: Stretches in a text for the tokenizers, joined by the spaces that were between them, and how
 #: many such texts they get at a time.
 JOINED, JOINED_AT_ONCE = 500, 20
 #: Bytes of text whose alignment is a row.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
 #: Numbers of A and B tokens and of groups, the groups as text, and the links. A link is its A
 #: id times 2 ** 32 plus its B id.
 Aligned = tuple[int, int, int, str, np.ndarray]
@@ -145,6 +145,7 @@ def _aligned_blocks(distinct: DataFrame, byte_level: str | os.PathLike, pieces:
         (Path(byte_level).read_text(encoding="utf-8"), Path(pieces).read_bytes()))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"   # Spark runs the tasks side by side; threads cost memory
         aligner, known = Aligner(*files.value), {}
         for block in text_blocks(batches, limit=BLOCK_BYTES):
             places = _Places()
