@@ -76,20 +76,22 @@ def boilerplate(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int =
               .groupBy("host", "key").agg(F.count("*").alias("containing")).where(F.col("containing") >= min_pages)
               .join(totals, F.col("host").eqNullSafe(F.col("page_host")))
               .where(F.col("containing") > max_ratio * F.col("pages")).select("host", "key"))
-    marked = _with_lines(pages, common).where("keys is not null").select("page_host", F.transform(
-        _filled(F.col("text")), lambda line: F.struct(
-            _key(line).alias("key"), F.length(line).alias("size"),
-            F.array_contains("keys", _key(line)).alias("common"))).alias("lines"))
+    marked = F.transform(_filled(F.col("text")), lambda line: F.struct(
+        _key(line).alias("key"), F.length(line).alias("size")))
 
     def size(lines: Column) -> Column:
         return F.aggregate(lines, F.lit(0), lambda total, line: total + line["size"])
 
-    shared = F.filter("lines", lambda line: line["common"])
-    telling = size(F.col("lines")) - size(shared) >= OWN_SHARE * size(F.col("lines"))
-    return (marked.where(telling).select(F.col("page_host").alias("host"), F.explode(
-        F.array_distinct(F.transform(shared, lambda line: line["key"]))).alias("key"))
-        .groupBy("host", "key").agg(F.count("*").alias("different"))
-        .where(F.col("different") >= min_pages).select("host", "key"))
+    def told(lines: Column) -> Column:
+        shared = F.filter(lines, lambda line: F.array_contains("keys", line["key"]))
+        telling = size(lines) - size(shared) >= OWN_SHARE * size(lines)
+        return F.when(telling, F.array_distinct(F.transform(shared, lambda line: line["key"])))
+
+    # The lines are worked out once a page: as an array's element, and behind an explode without a filter.
+    shown = F.explode_outer(F.transform(F.array(marked), told)[0]).alias("key")
+    return (_with_lines(pages, common).where("keys is not null").select(F.col("page_host").alias("host"), shown)
+            .where("key is not null").groupBy("host", "key").agg(F.count("*").alias("different"))
+            .where(F.col("different") >= min_pages).select("host", "key"))
 
 
 def drop_boilerplate(pages: DataFrame, host: str = "source", text: str = "text",
