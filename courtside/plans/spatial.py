@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtside.operators import nearest
 from courtside.operators import spatial as sp
 from courtside.session import table_path
 from courtside.sources.tables import read_table
@@ -27,3 +28,8 @@ def grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
      .sortWithinPartitions("level", "cell_x", "cell_y", "object_id")
      .write.mode("overwrite").parquet(path))
     return spark.read.parquet(path).select("object_id", "level", "cell_x", "cell_y")
+
+
+def nearest_courts(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """place_id, pos, court_id, distance of the ``k`` courts nearest to each marked place."""
+    return nearest.nearest_courts(read_table(spark, data_dir, "shapes"), k)
