@@ -25,10 +25,8 @@ from pyspark.sql import functions as F
 from courtside.llm.columns import WHITE_SPACE, constant_array, words
 
 SLOTS = 1 << 16
-#: Trusted documents that the target model is fitted on, at most.
-TRUSTED_LIMIT = 20_000
-#: Pseudo-occurrences that pull a rarely seen slot towards a ratio of one.
-PRIOR = 10.0
+#: Pseudo-occurrences in trusted documents that pull a rarely seen slot towards a ratio of one.
+PRIOR = 3.0
 #: Mean log ratio below which a document is rejected.
 MIN_SCORE = -0.12
 
@@ -40,20 +38,18 @@ def _slot(value: Column) -> Column:
     return value.bitwiseAND(SLOTS - 1).cast("int")
 
 
-def trusted_ids(labels: DataFrame, limit: int = TRUSTED_LIMIT) -> DataFrame:
-    """Up to ``limit`` ids labelled good, chosen by a hash of the id."""
-    return (labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+def trusted_ids(labels: DataFrame) -> DataFrame:
+    """The ids labelled good."""
+    return labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
 
 
 def slot_weights(documents: DataFrame, trusted: DataFrame) -> list[float]:
     """Log ratio of the trusted to the whole-collection multinomial, by slot.
 
-    The counts cover every document. ``trusted`` must be bounded, as it is from
-    ``trusted_ids``: each executor gets a copy. The driver gets one row a slot.
+    The counts cover every document, and every trusted one. The driver gets one row a slot.
     """
     marked = documents.select("doc_id", "text").join(
-        F.broadcast(trusted.select("doc_id", F.lit(1).alias("trusted"))), "doc_id", "left")
+        trusted.select("doc_id", F.lit(1).alias("trusted")), "doc_id", "left")
     neighbours = F.arrays_zip(F.col("words").alias("word"),
                               F.slice("words", 2, F.size("words")).alias("next"))
     pairs = (marked.select("trusted", words(F.col("text")).alias("words"))
@@ -69,8 +65,7 @@ def slot_weights(documents: DataFrame, trusted: DataFrame) -> list[float]:
     share = sum(row["trusted"] for row in counts) / max(1, sum(row["seen"] for row in counts))
     if share:
         for row in counts:
-            expected = share * (row["seen"] + PRIOR)
-            weights[row["slot"]] = math.log((row["trusted"] + share * PRIOR) / expected)
+            weights[row["slot"]] = math.log((row["trusted"] + PRIOR) / (share * row["seen"] + PRIOR))
     return weights
 
 
