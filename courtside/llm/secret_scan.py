@@ -32,10 +32,8 @@ MIN_VALUE = 12
 #: Shorter matches can be left to the pattern: a run is matched whole either way.
 ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
 HEX_RUN = "[0-9a-f]{16,}"
-TOKEN = "[A-Za-z0-9+/_=-]{20,}"
+TOKEN = "[A-Za-z0-9+/_=-]{16,}"
 
-#: Documents that the identifier model is fitted on, at most.
-SAMPLE_LIMIT = 300
 #: Log odds in favour of the random model that make a token a secret.
 MIN_LOG_ODDS = 10.0
 
@@ -80,18 +78,16 @@ def _transitions(token: Column) -> Column:
         + F.ascii(F.substring(token, i + 1, F.lit(1)))))
 
 
-def transition_odds(documents: DataFrame, limit: int = SAMPLE_LIMIT) -> list[float]:
+def transition_odds(documents: DataFrame) -> list[float]:
     """Log odds of each character pair: random strings against identifiers.
 
-    Identifiers are the words of up to ``limit`` documents, chosen by a hash of the
-    id, without those that hold a known secret. Each one also labels a random
-    string: the Base64 form of its SHA-256 digest.
+    Identifiers are the distinct words of all documents, without those that hold a known
+    secret. Each one also labels a random string: the Base64 form of its SHA-256 digest.
+    The driver gets one row for each pair of characters.
     """
-    chosen = (documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).distinct())
     identifiers = F.regexp_extract_all("text", F.lit("[A-Za-z_][A-Za-z0-9_-]{2,}"), F.lit(0))
-    words = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-             .select(F.explode_outer(F.array_distinct(identifiers)).alias("word"))
-             .where(f"word is not null and not word rlike '{HEX_RUN}|{ACCESS_KEY}'"))
+    words = (documents.select(F.explode_outer(F.array_distinct(identifiers)).alias("word"))
+             .where(f"word is not null and not word rlike '{HEX_RUN}|{ACCESS_KEY}'").distinct())
     samples = words.select(F.explode_outer(F.array(
         F.struct(F.lit(0).alias("random"), F.col("word").alias("token")),
         F.struct(F.lit(1).alias("random"),
