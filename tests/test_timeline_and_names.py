@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
 from courtside.models.strength import player_strength
+from courtside.operators import timeline
 from courtside.operators.spellings import NAME_COLUMNS, unify
 from courtside.plans import learning, storage
 from courtside.sources.tables import scan_appearances
@@ -60,3 +62,18 @@ def test_nulls_and_blanks_stay(spark):
     rows = spark.createDataFrame([("Ace ", None, " ", "ACE", "ace")], ", ".join(f"{c} string" for c in NAME_COLUMNS))
     names = spark.createDataFrame([("Ace ", "ace"), ("ACE", "ace"), ("ace", "ace")], "spelling string, team string")
     assert tuple(unify(rows.withColumn("kept", F.lit(1)), names).first()) == ("ace", None, " ", "ace", "ace", 1)
+
+
+def test_form_before_a_game_does_not_pair_a_teams_games_with_each_other(spark):
+    # Made-up games: one team that wins a game every hour, at 400 events with 7 names.
+    table = spark.range(400).selectExpr(
+        "'busy' team", "timestamp'2021-01-01' + make_dt_interval(0, cast(id as int)) event_start", "2021 season",
+        "concat('event', id % 7) event_name", "1L won", "0L lost", "1 plays")
+    form = timeline.form_before(table, table.select("team", "event_start"), days=1)
+    found = {row["event_start"]: row for row in form.collect()}
+    last = found[max(found)]
+    # The game just 24 hours earlier lies on the open end of the window.
+    assert (last["wins"], last["season_wins"], last["losses"], last["tournaments"]) == (23, 23, 0, 7)
+    plan = form._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert joins and not any(re.search(r"event_start#\d+ [<>]=? event_start#\d+", line) for line in joins)
