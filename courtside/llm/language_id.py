@@ -36,12 +36,20 @@ MARK = "▁"
 UNSEEN = -16.0
 BLOCK_BYTES = 4_000_000
 
-#: Characters such as fractions and Roman numerals, which count as parts of words but are no letters.
-_NUMBER_SIGNS = "".join(filter(lambda sign: sign.isalnum() and not sign.isalpha(), map(chr, range(0x110000))))
-_WORD = re.compile(rf"[^\W_{_NUMBER_SIGNS}]+")
+#: Letters, and signs such as fractions and Roman numerals, which count as parts of words but are no letters.
+_RUN = re.compile(r"[^\W\d_]+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
+def words_of(text: str) -> list[str]:
+    """The runs of letters in ``text``, in lower case."""
+    runs = _RUN.findall(text.lower())
+    if all(map(str.isalpha, runs)):
+        return runs
+    return [word for run in runs for word in (
+        [run] if run.isalpha() else "".join(sign if sign.isalpha() else " " for sign in run).split())]
+
+
 def vocabulary(model_file: str | os.PathLike) -> list[str]:
     """The lower-case letter pieces of a sentencepiece model."""
     from sentencepiece import SentencePieceProcessor
@@ -49,7 +57,7 @@ def vocabulary(model_file: str | os.PathLike) -> list[str]:
     model = SentencePieceProcessor(model_file=os.fspath(model_file))
     pieces = {model.id_to_piece(number) for number in range(model.get_piece_size())}
     return sorted(piece for piece in pieces if len(piece) <= MAX_PIECE
-                  and piece == piece.lower() and _WORD.fullmatch(piece.removeprefix(MARK)))
+                  and piece == piece.lower() and piece.removeprefix(MARK).isalpha())
 
 
 def _codes(words: Sequence[str]) -> np.ndarray:
@@ -162,7 +170,7 @@ def fit(documents: DataFrame, pieces: Sequence[str], limit: int = SAMPLE_LIMIT)
 
     def learn(group: pd.DataFrame) -> pd.DataFrame:
         counted = pd.Series([MARK + word for text in group["text"] if text
-                             for word in _WORD.findall(text.lower())], dtype=object).value_counts()
+                             for word in words_of(text)], dtype=object).value_counts()
         odds = fit_pieces(list(counted.index), counted.to_numpy(), PieceIndex(pieces), len(pieces))
         return pd.DataFrame({"lang": [group["lang"].iloc[0]], "odds": [odds.tolist()]})
 
@@ -180,7 +188,7 @@ def identify(documents: DataFrame, languages: Sequence[str], pieces: Sequence[st
         names, known, table = shared.value
         index = PieceIndex(known)
         for block in text_blocks(batches, limit=BLOCK_BYTES):
-            found = [_WORD.findall(text.lower()) for text in texts(block)]
+            found = [words_of(text) for text in texts(block)]
             sizes = np.array([len(words) if names else 0 for words in found])
             guesses, scores = np.full(len(found), UNKNOWN, dtype=object), np.zeros(len(found))
             filled = np.flatnonzero(sizes)
