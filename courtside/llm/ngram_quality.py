@@ -43,24 +43,29 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
     return labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
 
 
+def slot_counts(documents: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``slot``, how often it was ``seen`` in all documents, and how often in ``trusted`` ones.
+
+    Labels grow with the collection, so both sides of the join are shuffled at every size. The
+    documents travel as two bytes for each word and pair instead of as texts.
+    """
+    hashed = documents.select("doc_id", F.transform(words(F.col("text")), lambda word: F.xxhash64(word)).alias("hashes"))
+    pairs = F.zip_with(F.slice("hashes", 1, F.greatest(F.size("hashes") - 1, F.lit(0))),
+                       F.slice("hashes", 2, F.size("hashes")), lambda word, following: F.xxhash64(word, following))
+    travelling = hashed.select("doc_id", F.transform(
+        F.concat("hashes", pairs), lambda hash: (_slot(hash) - SLOTS // 2).cast("smallint")).alias("slots"))
+    marked = travelling.join(trusted.select("doc_id", F.lit(1).alias("trusted")).hint("merge"), "doc_id", "left")
+    return (marked.select("trusted", F.explode_outer("slots").alias("slot")).where("slot is not null").groupBy("slot")
+            .agg(F.count("*").alias("seen"), F.count("trusted").alias("trusted"))
+            .withColumn("slot", F.col("slot") + F.lit(SLOTS // 2)))
+
+
 def slot_weights(documents: DataFrame, trusted: DataFrame) -> list[float]:
     """Log ratio of the trusted to the whole-collection multinomial, by slot.
 
     The counts cover every document, and every trusted one. The driver gets one row a slot.
     """
-    marked = documents.select("doc_id", "text").join(
-        trusted.select("doc_id", F.lit(1).alias("trusted")), "doc_id", "left")
-    neighbours = F.arrays_zip(F.col("words").alias("word"),
-                              F.slice("words", 2, F.size("words")).alias("next"))
-    pairs = (marked.select("trusted", words(F.col("text")).alias("words"))
-             .select("trusted", F.explode_outer(neighbours).alias("pair"))
-             .where("pair.word is not null"))
-    hashes = F.when(F.col("pair.next").isNull(), F.array(F.xxhash64("pair.word"))).otherwise(
-        F.array(F.xxhash64("pair.word"), F.xxhash64(F.xxhash64("pair.word"), F.xxhash64("pair.next"))))
-    counts = (pairs.select("trusted", F.explode_outer(hashes).alias("hash"))
-              .groupBy(_slot(F.col("hash")).alias("slot"))
-              .agg(F.count("*").alias("seen"), F.count("trusted").alias("trusted"))
-              .collect())
+    counts = slot_counts(documents, trusted).collect()
     weights = [0.0] * SLOTS
     share = sum(row["trusted"] for row in counts) / max(1, sum(row["seen"] for row in counts))
     if share:
