@@ -31,6 +31,8 @@ from courtside.llm.mapped_table import MappedTable, new_table
 START, END = xxhash.xxh64_intdigest(b" "), xxhash.xxh64_intdigest(b"")
 #: Tokens whose pairs a task counts before it hands them on, and words whose hashes it keeps.
 COUNTED_TOKENS, KEPT_WORDS = 4_000_000, 1_000_000
+#: Bytes of text scored at once, which need about 30 times as much memory meanwhile.
+SCORED_BYTES = 1_000_000
 #: Pairs in a row of a shuffle.
 TRAVELLING_PAIRS = 10_000
 #: Discounts for things seen once, twice and more often, where the text is too small to tell.
@@ -187,6 +189,20 @@ def fit(documents: DataFrame) -> LanguageModel:
                          word_discounts, left_over or 1.0)
 
 
+def scored_blocks(batches: Iterable[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
+    """The columns of ``score`` for ``batches`` of ``doc_id`` and ``text``."""
+    hashes = WordHashes()
+    for block in text_blocks(batches, limit=SCORED_BYTES):
+        tokens, starts = _tokens(block, hashes)
+        logs, seen = model.log_probabilities(tokens, starts)
+        base = np.log10((seen + 0.5) / (model.tokens + 0.5 * (model.distinct + 1)))
+        yield pa.record_batch(
+            [block.column("doc_id"), np.diff(starts, append=len(tokens)),
+             np.add.reduceat((seen > 0).astype(np.int64), starts),
+             np.add.reduceat(base, starts), np.add.reduceat(logs, starts)],
+            ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+
 def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` of every row.
 
@@ -194,19 +210,7 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
     word counts alone. ``n_known`` tokens were learned. The perplexity of a text is
     10 ** (-score / n_tokens).
     """
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for block in text_blocks(batches):
-            tokens, starts = _tokens(block, hashes)
-            logs, seen = model.log_probabilities(tokens, starts)
-            base = np.log10((seen + 0.5) / (model.tokens + 0.5 * (model.distinct + 1)))
-            yield pa.record_batch(
-                [block.column("doc_id"), np.diff(starts, append=len(tokens)),
-                 np.add.reduceat((seen > 0).astype(np.int64), starts),
-                 np.add.reduceat(base, starts), np.add.reduceat(logs, starts)],
-                ["doc_id", "n_tokens", "n_known", "base_score", "score"])
-
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
+        lambda batches: scored_blocks(batches, model),
+        f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")

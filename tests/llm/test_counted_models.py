@@ -8,9 +8,11 @@ import hashlib
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,6 +102,18 @@ def test_probabilities_after_each_word_add_up_to_one():
         assert sum(plain.probability(left, right) for right in [*plain.words, b"never seen"]) == pytest.approx(1)
 
 
+def test_scoring_many_texts_takes_little_memory(documents):
+    model = kneser_ney.fit(documents)
+    batch = pa.record_batch([pa.array(range(800)), pa.array([prose(1, 2000)] * 800)], ["doc_id", "text"])
+    tracemalloc.start()
+    try:
+        scored = sum(block.num_rows for block in kneser_ney.scored_blocks([batch], model))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert scored == 800 and most < 100e6
+
+
 def test_language_model_of_an_empty_table(documents):
     model = kneser_ney.fit(documents.limit(0))
     assert {row.score for row in kneser_ney.score(documents, model).collect()} == {0.0}
