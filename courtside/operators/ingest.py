@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.columns import has_text, strip_surrounding
 from courtside.functions.dates import parse_offset_timestamp
+from courtside.operators.repeats import distinct_rows
 
 REQUIRED_TEXT = ("player_id", "game_id", "team_name", "home_team", "away_team")
 
@@ -38,7 +39,7 @@ def first_failed_check() -> Column:
 def split_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(good distinct rows, bad rows with ``reason``) of a player-row table."""
     tagged = rows.withColumn("reason", first_failed_check())
-    good = tagged.where(F.col("reason").isNull()).drop("reason").dropDuplicates()
+    good = distinct_rows(tagged.where(F.col("reason").isNull()).drop("reason"))
     bad = tagged.where(F.col("reason").isNotNull())
     return good, bad
 
