@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from courtside.operators import games, ingest
+from courtside.operators import games, heuristics, ingest
 from courtside.operators.repeats import MOST_HASHES, distinct_rows, split_repeats
 
 ROWS = [("a", 1, 0.0), ("a", 1, -0.0), ("a", 2, 1.0), (None, 3, 1.0), (None, 3, 1.0), ("b", None, 2.0),
@@ -54,3 +54,10 @@ def test_ingestion_groups_only_repeated_rows(spark, capsys):
     assert sorted(row.player_id for row in good.collect()) == ["p", "q"]
     assert bad.isEmpty()
     assert compares_repeats_only(good, capsys)
+
+
+def test_picks_group_only_repeated_players(spark, capsys):
+    rows = player_rows(spark)
+    graded = heuristics.grade_picks(heuristics.ranking_picks(rows), rows.select("game_id", "winner").distinct())
+    assert [(row.game_id, row.pick, row.hit) for row in graded.collect()] == [("g", "Blues", False)]
+    assert compares_repeats_only(graded, capsys)
