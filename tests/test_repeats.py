@@ -61,3 +61,11 @@ def test_picks_group_only_repeated_players(spark, capsys):
     graded = heuristics.grade_picks(heuristics.ranking_picks(rows), rows.select("game_id", "winner").distinct())
     assert [(row.game_id, row.pick, row.hit) for row in graded.collect()] == [("g", "Blues", False)]
     assert compares_repeats_only(graded, capsys)
+
+
+def test_pick_metrics_count_a_repeated_player_once(spark, capsys):
+    rows = player_rows(spark)
+    metrics = heuristics.pick_metrics(heuristics.grade_picks(
+        heuristics.ranking_picks(rows), rows.select("game_id", "winner").distinct()))
+    assert [(row.tp, row.fp) for row in metrics.collect()] == [(0, 1)]
+    assert compares_repeats_only(metrics, capsys)
