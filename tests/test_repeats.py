@@ -69,3 +69,12 @@ def test_pick_metrics_count_a_repeated_player_once(spark, capsys):
         heuristics.ranking_picks(rows), rows.select("game_id", "winner").distinct()))
     assert [(row.tp, row.fp) for row in metrics.collect()] == [(0, 1)]
     assert compares_repeats_only(metrics, capsys)
+
+
+def test_ranking_backtest_counts_a_repeated_player_once(spark, capsys):
+    facts = ("loser", "home_team", "away_team", "home_points", "away_points", "division_name", "division_gender",
+             "event_start")
+    summary = heuristics.ranking_backtest(player_rows(spark).select(
+        "*", *(F.lit(None).cast("string").alias(name) for name in facts)))
+    assert [(row.games, row.hits) for row in summary.collect()] == [(1, 0)]
+    assert compares_repeats_only(summary, capsys)
