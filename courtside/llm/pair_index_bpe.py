@@ -55,8 +55,8 @@ class PairIndexEncoder:
         self._unusual = regex.compile(rf"({marks})|\p{{White_Space}}+")
 
         ids, end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"] or ""
-        self._inner = np.array([ids[symbol] for symbol in byte_symbols()])
-        self._last = np.array([ids[symbol + end] for symbol in byte_symbols()])
+        self._inner = np.array([ids[symbol] for symbol in byte_symbols()], np.int32)
+        self._last = np.array([ids[symbol + end] for symbol in byte_symbols()], np.int32)
         merges = np.array([(ids[left], ids[right], ids[left + right])
                            for left, right in spec["model"]["merges"]])
         self._size = len(ids)
@@ -100,8 +100,12 @@ class PairIndexEncoder:
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair's merge, or -1 without one."""
-        codes = np.where((left < 0) | (right < 0), -1, left * self._size + right)
-        at = np.minimum(np.searchsorted(self._codes, codes), len(self._codes) - 1)
+        codes = left.astype(np.int64)
+        codes *= self._size
+        codes += right
+        codes[(left < 0) | (right < 0)] = -1
+        at = np.searchsorted(self._codes, codes)
+        np.minimum(at, len(self._codes) - 1, out=at)
         return np.where(self._codes[at] == codes, self._ranks[at], -1)
 
     def _merge(self, symbols: np.ndarray) -> None:
@@ -122,9 +126,9 @@ class PairIndexEncoder:
                     heapq.heappush(active, rank)
                 index[rank].append(places[low:high])
 
-        following = np.arange(1, len(symbols) + 1)
-        previous = np.arange(-1, len(symbols) - 1)
-        add(np.arange(len(symbols) - 1), self._rank(symbols[:-1], symbols[1:]))
+        following = np.arange(1, len(symbols) + 1, dtype=np.int32)
+        previous = np.arange(-1, len(symbols) - 1, dtype=np.int32)
+        add(np.arange(len(symbols) - 1, dtype=np.int32), self._rank(symbols[:-1], symbols[1:]))
         while active:
             rank = heapq.heappop(active)
             places = np.concatenate(index.pop(rank))

@@ -7,11 +7,16 @@ are those of its words in order, and each distinct word is encoded once.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 #: Distinct words kept at a time.
 CACHE_WORDS = 300_000
 
 
+def _words(text: str) -> list[str]:
+    return text.replace("\n", " ").split(" ")
+
+
 class WordCache:
     """Ids of texts as little-endian unsigned 32-bit numbers.
 
@@ -24,13 +29,14 @@ class WordCache:
         self._known = {"": b""}
 
     def ids(self, texts: Sequence[str]) -> Iterator[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        distinct = set().union(*split)
+        # Each text is split again for its ids: the words of all texts together take far more memory.
+        distinct = set(chain.from_iterable(map(_words, texts)))
         new = distinct.difference(self._known)
         if len(self._known) + len(new) > self._limit:
             self._known, new = {"": b""}, distinct - {""}
         missing = list(new)
+        del distinct, new
         self._known.update(zip(missing, self._encode(missing)))
         find = self._known.__getitem__
-        for words in split:
-            yield b"".join(map(find, words))
+        for text in texts:
+            yield b"".join(map(find, _words(text)))
