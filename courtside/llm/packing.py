@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.llm.blocks import text_blocks, texts
-from courtside.llm.pair_index_bpe import PairIndexEncoder
+from courtside.llm.step_bpe import StepEncoder
 from courtside.llm.word_cache import WordCache
 from courtside.session import checkpointed
 
@@ -46,7 +46,7 @@ def pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> Da
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, part = WordCache(PairIndexEncoder(shared.value).encode), TaskContext.get().partitionId()
+        cache, part = WordCache(StepEncoder(shared.value).encode), TaskContext.get().partitionId()
         seen = [0] * (capacity + 1)
         for block in text_blocks(batches):
             rows: list[tuple] = []

@@ -82,21 +82,29 @@ class PairIndexEncoder:
         """``encode`` for words that are not empty and hold no space or special token."""
         if not words:
             return []
+        data, symbols = self._merged((*self._split(words), " "))
+        kept = symbols >= 0
+        limits = np.cumsum(kept)[data == ord(" ")] * 4
+        ids = symbols[kept].astype("<u4").tobytes()
+        return [ids[low:high] for low, high in pairwise([0, *limits.tolist()])]
+
+    def _split(self, words: Sequence[str]) -> list[str]:
+        """The normalised parts of all words, with a space between those of two words."""
         joined = " ".join(words)
         if "Σ" in joined or not unicodedata.is_normalized("NFC", joined):
             joined = self._normalise(joined)   # Python alone lowers a final sigma by context
         else:
             joined = joined.lower()
-        parts = self._parts.findall(joined)
-        data = np.frombuffer("\n".join((*parts, " ")).encode(), dtype=np.uint8)
+        return self._parts.findall(joined)
+
+    def _merged(self, parts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of the parts, one to a line, and the symbols left there by all merges."""
+        data = np.frombuffer("\n".join(parts).encode(), dtype=np.uint8)
         ends = np.append(data[1:] == ord("\n"), False)
         symbols = np.where(ends, self._last[data], self._inner[data])
         symbols[(data == ord("\n")) | (data == ord(" "))] = -1
         self._merge(symbols)
-        kept = symbols >= 0
-        limits = np.cumsum(kept)[data == ord(" ")] * 4
-        ids = symbols[kept].astype("<u4").tobytes()
-        return [ids[low:high] for low, high in pairwise([0, *limits.tolist()])]
+        return data, symbols
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair's merge, or -1 without one."""
